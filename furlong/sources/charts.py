@@ -58,12 +58,16 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
     Both windows are partitioned by ``race_id`` first, so a single exchange on
     the race key serves them.  Within a version a repeated horse keeps its
-    highest slot, which also collapses identical reloaded rows.
+    highest slot, which also collapses identical reloaded rows; two rows of
+    one slot that differ keep the one with the most facts filled, so the
+    choice never depends on partitioning.
     """
     race = Window.partitionBy("race_id")
     latest = rows.withColumn("_latest", F.max("loaded_at").over(race)).where(F.col("loaded_at") == F.col("_latest"))
     horse = F.coalesce(F.col("horse_key"), F.concat(F.lit("#"), F.col("slot").cast("string")))
-    w = Window.partitionBy("race_id", horse).orderBy(F.col("slot").desc())
+    w = Window.partitionBy("race_id", horse).orderBy(
+        F.col("slot").desc(), F.col("finish_position").asc_nulls_last(), F.col("odds").asc_nulls_last(),
+        F.col("speed_rating").asc_nulls_last(), F.col("lengths_back").asc_nulls_last(), F.col("horse").asc())
     return latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_latest", "_rn")
 
 
