@@ -509,11 +509,12 @@ def race_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     races = ctx.raw("card_races").groupBy("source_file", "race_number").agg(
         F.max(F.struct("loaded_at", "race_type", "surface_code", "distance_text", "purse_usa", "grade")).alias("v"))
     s = ctx.raw("card_starters").select("source_file", "race_number", "starter_seq", F.trim("horse_name").alias("h"))
-    per_seq = s.groupBy("source_file", "race_number", "starter_seq").agg(F.min("h").alias("h"))
-    first_seen = per_seq.groupBy("source_file", "race_number", "h").agg(F.min("starter_seq").alias("seq"))
+    # Every distinct name, placed at its first slot; the count is of distinct slots.
+    first_seen = s.where(F.col("h").isNotNull()).groupBy("source_file", "race_number", "h").agg(
+        F.min("starter_seq").alias("seq"))
     horses = first_seen.groupBy("source_file", "race_number").agg(
         F.sort_array(F.collect_list(F.struct("seq", "h"))).alias("hs"))
-    counts = per_seq.groupBy("source_file", "race_number").agg(F.count(F.lit(1)).alias("horse_count"))
+    counts = s.groupBy("source_file", "race_number").agg(F.count_distinct("starter_seq").alias("horse_count"))
     j = races.join(horses, ["source_file", "race_number"], "left").join(counts, ["source_file", "race_number"], "left")
     names = F.filter(F.transform("hs", lambda x: x["h"]), lambda v: v.isNotNull())
     return j.select(

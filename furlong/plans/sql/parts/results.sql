@@ -19,16 +19,16 @@ WITH chart_rows AS (
         win_payoff, place_payoff, show_payoff, loaded_at
     FROM chart_rows
 ), folded AS (
-    SELECT *, trim(regexp_replace(regexp_replace(
+    SELECT *, nullif(trim(regexp_replace(regexp_replace(
                    replace(replace(lower(horse), chr(8216), ''''), chr(8217), ''''),
-                   '[^a-z0-9'' ]', '', 'g'), ' +', ' ', 'g')) AS horse_key
+                   '[^a-z0-9'' ]', '', 'g'), ' +', ' ', 'g')), '') AS horse_key
     FROM keyed
 ), latest AS (
     SELECT * FROM folded
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY race_id)
 ), one_per_horse AS (
     SELECT * FROM latest
-    QUALIFY row_number() OVER (PARTITION BY race_id, horse_key ORDER BY slot DESC, finish_position ASC NULLS LAST,
+    QUALIFY row_number() OVER (PARTITION BY race_id, coalesce(horse_key, '#' || slot) ORDER BY slot DESC, finish_position ASC NULLS LAST,
                                 odds ASC NULLS LAST, speed_rating ASC NULLS LAST, lengths_back ASC NULLS LAST, horse) = 1
 ), races AS (
     SELECT DISTINCT
