@@ -230,9 +230,15 @@ def closing_gain(df: DataFrame) -> DataFrame:
 
 
 def widen_history(df: DataFrame, n: int = 5) -> DataFrame:
-    """History elements as ``pp{i}_finish`` and ``pp{i}_speed`` columns."""
-    h = F.col("history")
+    """Past races as ``pp{i}_finish`` and ``pp{i}_speed`` columns, values as printed.
+
+    ``df`` carries the raw ``past_performances``; the first ``n`` in list
+    order are taken and those without a start dropped, as in the history
+    column, but the official finish keeps its printed value (0 included).
+    """
+    h = F.filter(F.slice(F.col("past_performances"), 1, n), lambda p: p["start"].isNotNull())
     cols = []
     for i in range(n):
-        cols += [F.get(h, i)["finish_pos"].alias(f"pp{i + 1}_finish"), F.get(h, i)["speed_figure"].alias(f"pp{i + 1}_speed")]
+        start = F.get(h, i)["start"]
+        cols += [start["official_finish"].alias(f"pp{i + 1}_finish"), start["speed_figure"].alias(f"pp{i + 1}_speed")]
     return df.select("race_id", "slot", *cols)

@@ -394,7 +394,7 @@ def flatten_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def widen_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most recent past races as pp1 to pp5 columns."""
-    return H.widen_history(Racing(spark, tables_dir).with_history)
+    return H.widen_history(Racing(spark, tables_dir).entries_wide)
 
 
 def race_wide_frames(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,4 +2,6 @@
 WITH entries AS (
 @entries
 )
-SELECT * FROM entries
+SELECT race_id, slot, track, race_date, race_number, surface, distance_f, purse, horse, horse_key, jockey, trainer,
+       program_number, post_position, weight, odds_raw, odds
+FROM entries

@@ -62,6 +62,7 @@ SELECT e.race_id, e.starter_seq AS slot, e.track, e.race_date, e.race_number_int
        nullif(concat_ws(' ', nullif(trim(e.jockey_first), ''), nullif(trim(e.jockey_last), '')), '') AS jockey,
        nullif(concat_ws(' ', nullif(trim(e.trainer_first), ''), nullif(trim(e.trainer_last), '')), '') AS trainer,
        e.program_number, e.post_position, e.weight_carried AS weight, e.odds AS odds_raw,
-       CASE WHEN e.ratio > 0 THEN CASE WHEN e.is_frac THEN e.ratio + 1 ELSE e.ratio END END AS odds
+       CASE WHEN e.ratio > 0 THEN CASE WHEN e.is_frac THEN e.ratio + 1 ELSE e.ratio END END AS odds,
+       e.past_performances
 FROM odds_read e
 LEFT JOIN race_facts f ON f.race_id = e.race_id
