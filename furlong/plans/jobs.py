@@ -691,3 +691,16 @@ def rows_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heuristic_win_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A model-free win score with a band, per scoring entry."""
     return X.heuristic_win_score(Racing(spark, tables_dir).scoring)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_result_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart entries ingested as a stream and merged into a results table; the final table."""
+    from furlong.streaming.charts import read_stream_results, start_chart_stream
+    run = new_run_dir(spark, "chart_stream")
+    q = start_chart_stream(spark, f"{tables_dir.rstrip('/')}/chart_entries*.parquet", f"{run}/results", f"{run}/checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(f"chart stream failed: {q.exception()}")
+    return read_stream_results(spark, f"{run}/results")

@@ -25,6 +25,8 @@ ENTRY_RESULT_COLUMNS = [
 ]
 RACE_FACT_COLUMNS = ["surface", "track_condition", "distance", "purse", "win_time"]
 RESULT_COLUMNS = ENTRY_RESULT_COLUMNS + RACE_FACT_COLUMNS + ["loaded_at"]
+# Order that settles two differing rows of one horse and slot in one chart version.
+TIE_BREAK_COLUMNS = ["finish_position", "odds", "speed_rating", "lengths_back", "horse"]
 
 
 def chart_race_id(track="track_code", day="race_date", number="race_number"):
@@ -65,9 +67,8 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     race = Window.partitionBy("race_id")
     latest = rows.withColumn("_latest", F.max("loaded_at").over(race)).where(F.col("loaded_at") == F.col("_latest"))
     horse = F.coalesce(F.col("horse_key"), F.concat(F.lit("#"), F.col("slot").cast("string")))
-    w = Window.partitionBy("race_id", horse).orderBy(
-        F.col("slot").desc(), F.col("finish_position").asc_nulls_last(), F.col("odds").asc_nulls_last(),
-        F.col("speed_rating").asc_nulls_last(), F.col("lengths_back").asc_nulls_last(), F.col("horse").asc())
+    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in rows.columns]
+    w = Window.partitionBy("race_id", horse).orderBy(F.col("slot").desc(), *ties)
     return latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_latest", "_rn")
 
 
