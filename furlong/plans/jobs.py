@@ -301,7 +301,7 @@ def horse_record(spark: SparkSession, tables_dir: str, horses=None) -> DataFrame
     ctx = Racing(spark, tables_dir)
     if horses is None:
         first = ctx.results.agg(F.min("race_id").alias("race_id"))
-        horses = [r["horse"] for r in ctx.results.join(first, "race_id", "left_semi").select("horse").limit(100).collect()]
+        horses = ctx.results.join(first, "race_id", "left_semi").select(F.col("horse").alias("name"))
     return C.horse_record(spark, ctx.results, horses)
 
 
