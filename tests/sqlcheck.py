@@ -39,11 +39,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x)) if x is not None else "", x if x is not None else 0)
-                 if not isinstance(x, (tuple, float)) else (x is None, "", str(x)) for x in row)
-
-
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
@@ -70,7 +65,7 @@ def rows_differ(spark_rows, sql_rows, tol: float = 1e-6, show: int = 5) -> list[
 
 
 def _sorter(row):
-    return tuple("" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+    return tuple((x is None, "" if x is None else (f"{x:.6g}" if isinstance(x, float) else str(x))) for x in row)
 
 
 def compare(spark_df, con, sql: str, tol: float = 1e-6) -> list[str]:
