@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from furlong.operators.ordering import dense_index
 
@@ -128,3 +129,20 @@ def assemble_features(df: DataFrame, features: list[str], label: str) -> DataFra
     return df.where(cond & F.col(label).isNotNull()).select(
         "*", F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
         F.col(label).cast("double").alias("label"))
+
+
+def shared_features(train: DataFrame, score: DataFrame, wanted: list[str],
+                    exclude: Iterable[str] = ("race_id", "slot", "label", "finish_position")) -> tuple[list[str], list[str]]:
+    """Wanted columns that are numeric in both tables, in wanted order, and the one-sided ones.
+
+    Only the two schemas are read; no data moves.  A column is one-sided when
+    it is wanted but missing or not numeric on either side.
+    """
+    def numeric(df: DataFrame) -> set[str]:
+        return {f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)}
+
+    skip = set(exclude)
+    both = numeric(train) & numeric(score)
+    shared = [c for c in wanted if c in both and c not in skip]
+    one_sided = [c for c in wanted if c not in both and c not in skip]
+    return shared, one_sided

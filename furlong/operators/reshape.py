@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from furlong.functions import normalize as N
 from furlong.sources import positional as P
@@ -79,3 +80,23 @@ def union_batches(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def conform(df: DataFrame, schema: T.StructType, renames: dict[str, str] | None = None,
+            defaults: dict[str, object] | None = None) -> DataFrame:
+    """``df`` brought to ``schema``: columns renamed, absent ones added, types cast, schema order.
+
+    An absent column takes its value from ``defaults`` or is NULL; columns
+    the schema does not name are dropped.
+    """
+    renames = renames or {}
+    defaults = defaults or {}
+    named = df.select(*[F.col(f"`{c}`").alias(renames.get(c, c)) for c in df.columns])
+    have = set(named.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in have:
+            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return named.select(*cols)

@@ -411,7 +411,8 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Card-born and positional-born entries appended by column name, duplicates kept."""
     ctx = Racing(spark, tables_dir)
     a = ctx.entries.withColumn("source", F.lit("card"))
-    b = ctx.scoring.drop("history").withColumn("source", F.lit("lines"))
+    # Positional entries brought to the card schema first: absent card columns become NULL.
+    b = RS.conform(ctx.scoring.drop("history"), ctx.entries.schema).withColumn("source", F.lit("lines"))
     return RS.union_batches(a, b).select("race_id", "slot", "source", "horse", "odds")
 
 

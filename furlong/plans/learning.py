@@ -230,3 +230,22 @@ def train_and_score_cards(spark: SparkSession, tables_dir: str, trees: int = 100
         raise RuntimeError("the reloaded card model scores differently from the fitted one")
     out.write.mode("error").parquet(f"{run}/draws")
     return spark.read.parquet(f"{run}/draws")
+
+
+def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring-card rows projected onto the wanted features that training rows also carry as numbers.
+
+    Training rows are labelled card entries with pre-race features; scoring
+    rows come from the positional cards.  Wanted columns that only one side
+    has, or has as text, are left out and logged, so a model fitted on the
+    training table can score the cards column for column.
+    """
+    ctx = Racing(spark, tables_dir)
+    train = card_training_rows(ctx)
+    score = card_scoring_rows(ctx).join(
+        ctx.scoring_wide.select("race_id", "slot", F.col("surface").alias("surface_code")), ["race_id", "slot"], "left")
+    wanted = CARD_FEATURES + ["label", "surface_code", "post_position"]
+    shared, one_sided = E.shared_features(train, score, wanted)
+    if one_sided:
+        log.info("features left out, not numeric on both sides: %s", ", ".join(one_sided))
+    return score.select("race_id", "slot", *shared)

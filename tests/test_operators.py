@@ -146,3 +146,21 @@ def test_predictive_draws_noise(spark):
     s = z.where(F.col("v").isNotNull()).select((F.col("w") - F.col("v")).alias("e")).agg(
         F.avg("e").alias("m"), F.stddev_pop("e").alias("sd")).first()
     assert abs(s.m) < 0.05 and abs(s.sd - 2.0) / 2.0 < 0.02
+
+
+def test_conform_renames_adds_and_casts(spark):
+    from furlong.operators.reshape import conform
+    df = spark.createDataFrame([("R", "3", "Kite")], "race_id string, post string, name string")
+    target = T.StructType([T.StructField("race_id", T.StringType()), T.StructField("slot", T.IntegerType()),
+                           T.StructField("horse", T.StringType()), T.StructField("odds", T.DoubleType())])
+    out = conform(df, target, renames={"post": "slot", "name": "horse"}, defaults={"odds": 999.0})
+    assert out.schema == target
+    assert out.first() == ("R", 3, "Kite", 999.0)
+
+
+def test_shared_features_keeps_wanted_order_and_lists_one_sided(spark):
+    train = spark.createDataFrame([(1.0, 2, "D", 3.0, 1.0)], "odds double, weight int, surface string, purse double, label double")
+    score = spark.createDataFrame([(1.0, 2.0, "D", "x")], "odds double, weight double, surface string, purse string")
+    shared, one_sided = E.shared_features(train, score, ["weight", "purse", "odds", "surface", "label", "speed"])
+    assert shared == ["weight", "odds"]
+    assert one_sided == ["purse", "surface", "speed"]
