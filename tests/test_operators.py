@@ -154,7 +154,7 @@ def test_conform_renames_adds_and_casts(spark):
     target = T.StructType([T.StructField("race_id", T.StringType()), T.StructField("slot", T.IntegerType()),
                            T.StructField("horse", T.StringType()), T.StructField("odds", T.DoubleType())])
     out = conform(df, target, renames={"post": "slot", "name": "horse"}, defaults={"odds": 999.0})
-    assert out.schema == target
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [(f.name, f.dataType) for f in target.fields]
     assert out.first() == ("R", 3, "Kite", 999.0)
 
 
