@@ -17,6 +17,9 @@ from furlong.functions import normalize as N
 
 # Recency weights of weighted_form, newest race first.
 DEFAULT_FORM_WEIGHTS = (0.4, 0.3, 0.2, 0.1, 0.0)
+# Columns every feature frame starts with; pass ``keep=df.columns`` to add features in place.
+KEYS = ("race_id", "slot")
+
 # Fields of a history element shown by the extract_history job.
 HISTORY_FIELDS = [
     "race_date", "track", "finish_pos", "start_pos", "last_call_pos",
@@ -102,11 +105,11 @@ def mean_of(h: Column, field: str) -> Column:
     return array_mean(_values(h, field))
 
 
-def form_averages(df: DataFrame) -> DataFrame:
+def form_averages(df: DataFrame, keep=KEYS) -> DataFrame:
     """Mean finish, lengths at the finish and last call, distance, and finish deviation."""
     h = F.col("history")
     return df.select(
-        "race_id", "slot",
+        *keep,
         mean_of(h, "finish_pos").alias("mean_finish"),
         mean_of(h, "lengths_finish").alias("mean_lengths_finish"),
         mean_of(h, "lengths_last_call").alias("mean_lengths_last_call"),
@@ -115,7 +118,7 @@ def form_averages(df: DataFrame) -> DataFrame:
     )
 
 
-def last_n_form(df: DataFrame) -> DataFrame:
+def last_n_form(df: DataFrame, keep=KEYS) -> DataFrame:
     """Mean finish, top-three count, mean speed and mean days since, over ``history``.
 
     Means are rounded half up, to 2 places (finish, speed) and 1 place (days).
@@ -124,7 +127,7 @@ def last_n_form(df: DataFrame) -> DataFrame:
     days = F.filter(F.transform(h, lambda x: F.datediff(F.col("race_date"), x["race_date"])), lambda v: v.isNotNull())
     top3 = F.size(F.filter(h, lambda x: (x["finish_pos"] >= 1) & (x["finish_pos"] <= 3)))
     return df.select(
-        "race_id", "slot",
+        *keep,
         F.round(mean_of(h, "finish_pos"), 2).alias("mean_finish"),
         top3.cast("int").alias("top3"),
         F.round(mean_of(h, "speed_figure"), 2).alias("mean_speed"),
@@ -132,15 +135,15 @@ def last_n_form(df: DataFrame) -> DataFrame:
     )
 
 
-def past_win_rate(df: DataFrame) -> DataFrame:
+def past_win_rate(df: DataFrame, keep=KEYS) -> DataFrame:
     """Wins over past races with a finish, 0 when none have one."""
     h = F.col("history")
     wins = F.size(F.filter(h, lambda x: x["finish_pos"] == 1))
     known = F.size(_values(h, "finish_pos"))
-    return df.select("race_id", "slot", F.coalesce(F.try_divide(wins.cast("double"), known), F.lit(0.0)).alias("win_rate"))
+    return df.select(*keep, F.coalesce(F.try_divide(wins.cast("double"), known), F.lit(0.0)).alias("win_rate"))
 
 
-def weighted_form(df: DataFrame, weights=DEFAULT_FORM_WEIGHTS) -> DataFrame:
+def weighted_form(df: DataFrame, weights=DEFAULT_FORM_WEIGHTS, keep=KEYS) -> DataFrame:
     """Recency-weighted sums of finish and lengths; missing races add 0, weights not rescaled."""
     w = F.array(*[F.lit(float(x)) for x in weights])
     h = F.col("history")
@@ -149,20 +152,20 @@ def weighted_form(df: DataFrame, weights=DEFAULT_FORM_WEIGHTS) -> DataFrame:
         terms = F.transform(h, lambda x, i: F.coalesce(x[field] * F.coalesce(F.get(w, i), F.lit(0.0)), F.lit(0.0)))
         return F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v)
 
-    return df.select("race_id", "slot", weighted("finish_pos").alias("weighted_finish"),
+    return df.select(*keep, weighted("finish_pos").alias("weighted_finish"),
                      weighted("lengths_finish").alias("weighted_lengths"))
 
 
-def distance_fit(df: DataFrame) -> DataFrame:
+def distance_fit(df: DataFrame, keep=KEYS) -> DataFrame:
     """Mean absolute gap between past and today's distance; today's minus the last."""
     h = F.col("history")
     today = F.col("distance_f")
     gaps = F.filter(F.transform(h, lambda x: F.abs(x["distance_f"] - today)), lambda v: v.isNotNull())
-    return df.select("race_id", "slot", array_mean(gaps).alias("mean_gap"),
+    return df.select(*keep, array_mean(gaps).alias("mean_gap"),
                      (today - F.get(h, 0)["distance_f"]).alias("last_change"))
 
 
-def surface_fit(df: DataFrame) -> DataFrame:
+def surface_fit(df: DataFrame, keep=KEYS) -> DataFrame:
     """Starts on today's surface, and wins on it over all past races with a known surface."""
     h = F.col("history")
     today = F.upper(F.col("surface"))
@@ -170,33 +173,33 @@ def surface_fit(df: DataFrame) -> DataFrame:
     wins = F.size(F.filter(on, lambda x: x["finish_pos"] == 1))
     known = F.size(_values(h, "surface"))
     return df.select(
-        "race_id", "slot",
+        *keep,
         F.coalesce(F.size(on), F.lit(0)).cast("int").alias("starts_on_surface"),
         F.coalesce(F.try_divide(wins.cast("double"), known), F.lit(0.0)).alias("surface_win_rate"),
     )
 
 
-def usual_surface(df: DataFrame) -> DataFrame:
+def usual_surface(df: DataFrame, keep=KEYS) -> DataFrame:
     """Most frequent past surface (ties to the smallest), and the first known one."""
     surfaces = _values(F.col("history"), "surface")
     counted = F.transform(F.array_distinct(surfaces), lambda s: F.struct(
         (-F.size(F.filter(surfaces, lambda t: t == s))).alias("neg"), s.alias("v")))
     return df.select(
-        "race_id", "slot",
+        *keep,
         F.coalesce(F.array_min(counted)["v"], F.lit("Unknown")).alias("usual_surface"),
         F.coalesce(F.get(surfaces, 0), F.lit("Unknown")).alias("first_surface"),
     )
 
 
-def class_move(df: DataFrame) -> DataFrame:
+def class_move(df: DataFrame, keep=KEYS) -> DataFrame:
     """Mean past purse, and today's purse minus that mean and minus the last purse."""
     h = F.col("history")
     m = mean_of(h, "purse")
-    return df.select("race_id", "slot", m.alias("mean_past_purse"), (F.col("purse") - m).alias("purse_vs_mean"),
+    return df.select(*keep, m.alias("mean_past_purse"), (F.col("purse") - m).alias("purse_vs_mean"),
                      (F.col("purse") - F.get(h, 0)["purse"]).alias("purse_vs_last"))
 
 
-def field_adjusted_form(df: DataFrame) -> DataFrame:
+def field_adjusted_form(df: DataFrame, keep=KEYS) -> DataFrame:
     """Finish and lengths scaled by field size, mean field size, last field over mean."""
     h = F.col("history")
 
@@ -208,7 +211,7 @@ def field_adjusted_form(df: DataFrame) -> DataFrame:
                            lambda v: v.isNotNull())
     mean_field = mean_of(h, "starters")
     return df.select(
-        "race_id", "slot",
+        *keep,
         array_mean(rel_finish).alias("mean_rel_finish"),
         array_mean(rel_lengths).alias("mean_rel_lengths"),
         mean_field.alias("mean_field"),
@@ -216,17 +219,17 @@ def field_adjusted_form(df: DataFrame) -> DataFrame:
     )
 
 
-def layoff_days(df: DataFrame) -> DataFrame:
+def layoff_days(df: DataFrame, keep=KEYS) -> DataFrame:
     """Days from each past race to today's; the first is the layoff."""
     days = F.transform(F.col("history"), lambda x: F.datediff(F.col("race_date"), x["race_date"]))
-    return df.select("race_id", "slot", days.alias("days"), F.get(days, 0).alias("layoff"))
+    return df.select(*keep, days.alias("days"), F.get(days, 0).alias("layoff"))
 
 
-def closing_gain(df: DataFrame) -> DataFrame:
+def closing_gain(df: DataFrame, keep=KEYS) -> DataFrame:
     """Mean of last-call position minus finish position over the history."""
     gains = F.filter(F.transform(F.col("history"), lambda x: x["last_call_pos"] - x["finish_pos"]),
                      lambda v: v.isNotNull())
-    return df.select("race_id", "slot", array_mean(gains).alias("closing_gain"))
+    return df.select(*keep, array_mean(gains).alias("closing_gain"))
 
 
 def widen_history(df: DataFrame, n: int = 5) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.operators import encode as E
 from furlong.operators import evaluate as V
 from furlong.operators import history as H
+from furlong.operators import match as M
 from furlong.operators import models as MD
 from furlong.operators import stats as A
 from furlong.plans.context import Racing
@@ -69,19 +70,22 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per labelled starter: form, field and connection features from before the race, and the finish."""
+    """Per labelled starter: form, field and connection features from before the race, and the finish.
+
+    Every form feature is an array expression over the starter's own history,
+    so they are added to the labelled rows in one projection, with no join.
+    Field features are windows over the race; connection features come from
+    per-person daily aggregates joined back on ``(person, race_date)``.
+    """
     ctx = Racing(spark, tables_dir)
-    h = ctx.with_history
-    keys = ["race_id", "slot"]
-    lab = ctx.labelled.where(F.col("finish_position").isNotNull() & ~F.col("scratched"))
-    feats = [H.form_averages(h), H.past_win_rate(h), H.weighted_form(h), H.distance_fit(h), H.surface_fit(h),
-             H.class_move(h), H.field_adjusted_form(h), H.closing_gain(h),
-             H.layoff_days(h).select("race_id", "slot", "layoff")]
-    out = lab.select(*keys, "race_date", "jockey", "trainer", "odds", "distance_f", "purse", "weight",
-                     "post_position", "finish_position")
-    for f in feats:
-        out = out.join(f, keys, "left")
-    from pyspark.sql import Window
+    lab = M.label_entries(ctx.with_history, ctx.results).where(
+        F.col("finish_position").isNotNull() & ~F.col("scratched"))
+    out = lab.select("race_id", "slot", "race_date", "jockey", "trainer", "odds", "distance_f", "purse", "weight",
+                     "post_position", "finish_position", "surface", "history")
+    for f in (H.form_averages, H.past_win_rate, H.weighted_form, H.distance_fit, H.surface_fit, H.class_move,
+              H.field_adjusted_form, H.closing_gain, H.layoff_days):
+        out = f(out, keep=out.columns)
+    out = out.drop("history", "surface", "days")
     race = Window.partitionBy("race_id")
     out = out.withColumn("field_size", F.count(F.lit(1)).over(race)).withColumn(
         "field_strength", F.avg("mean_finish").over(race))
@@ -165,7 +169,6 @@ def _card_features(df: DataFrame, finish: str, speed: str) -> DataFrame:
     fin = F.filter(F.transform(h, lambda x: x[finish]), lambda v: v.isNotNull())
     spd = F.filter(F.transform(h, lambda x: x[speed]), lambda v: v.isNotNull())
     wins = F.size(F.filter(fin, lambda v: v == 1))
-    from pyspark.sql import Window
     return df.select(
         "*",
         H.array_mean(fin).alias("mean_finish"),
