@@ -147,16 +147,17 @@ def ingest_cards(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     starters = read_raw(spark, tables_dir, "card_starters")
     out = out_dir or new_run_dir(spark, "card_ingest")
     entries_path, rejects_path, per_file_path = f"{out}/entries", f"{out}/rejects", f"{out}/per_file"
-    (card_entries(races, starters)
-        .withColumn("year", F.year("race_date"))
-        .write.mode("error").partitionBy("year").parquet(entries_path))
-    card_rejects(starters).write.mode("error").parquet(rejects_path)
-    starters_per_file(starters).write.mode("error").parquet(per_file_path)
-    entries = spark.read.parquet(entries_path).select(*ENTRY_COLUMNS)
+    staged = card_entries(races, starters).withColumn("year", F.year("race_date"))
+    staged.write.mode("error").partitionBy("year").parquet(entries_path)
+    rejects, per_file = card_rejects(starters), starters_per_file(starters)
+    rejects.write.mode("error").parquet(rejects_path)
+    per_file.write.mode("error").parquet(per_file_path)
+    # Read back with the written schemas, so an empty load reads as no rows rather than failing.
+    entries = spark.read.schema(staged.schema).parquet(entries_path).select(*ENTRY_COLUMNS)
     return CardIngest(
         entries=entries,
-        rejects=spark.read.parquet(rejects_path),
-        per_file=spark.read.parquet(per_file_path),
+        rejects=spark.read.schema(rejects.schema).parquet(rejects_path),
+        per_file=spark.read.schema(per_file.schema).parquet(per_file_path),
         entries_path=entries_path,
         rejects_path=rejects_path,
     )
