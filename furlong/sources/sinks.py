@@ -1,12 +1,15 @@
 """Stage storage: Parquet tables with descriptions and column notes, and CSV exports.
 
 Notes ride in each column's ``StructField.metadata``, which Spark stores in
-the Parquet footer; the table description is stored beside the data as a
-one-row table, so both survive a reload on any file system Spark can reach.
+the Parquet footer; the table description and the full schema (notes
+included) are stored beside the data as a one-row table, so both survive a
+reload on any file system Spark can reach, even for a stage with no rows.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,15 +31,22 @@ def write_stage(df: DataFrame, path: str, description: str, notes: dict[str, str
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     spark = df.sparkSession
-    spark.createDataFrame([(description,)], "description string").write.mode("error").parquet(path + DESCRIPTION_SUFFIX)
+    schema_json = with_notes(df, notes).schema.json()
+    spark.createDataFrame([(description, schema_json)], "description string, schema_json string").write.mode(
+        "error").parquet(path + DESCRIPTION_SUFFIX)
 
 
 def read_stage(spark: SparkSession, path: str) -> tuple[DataFrame, str, dict[str, str]]:
-    """Reload a stage: its rows, description and column notes."""
-    df = spark.read.parquet(path)
-    desc = spark.read.parquet(path + DESCRIPTION_SUFFIX).first()["description"]
-    notes = {f.name: f.metadata["comment"] for f in df.schema.fields if "comment" in f.metadata}
-    return df, desc, notes
+    """Reload a stage: its rows, description and column notes.
+
+    The schema, notes included, is kept beside the description, so a stage
+    with no rows (no data files to read a footer from) reloads as well.
+    """
+    meta = spark.read.parquet(path + DESCRIPTION_SUFFIX).first()
+    schema = T.StructType.fromJson(json.loads(meta["schema_json"]))
+    df = spark.read.schema(schema).parquet(path)
+    notes = {f.name: f.metadata["comment"] for f in schema.fields if "comment" in f.metadata}
+    return df, meta["description"], notes
 
 
 def export_csv(df: DataFrame, path: str, order: list[str]) -> None:

@@ -164,3 +164,15 @@ def test_shared_features_keeps_wanted_order_and_lists_one_sided(spark):
     shared, one_sided = E.shared_features(train, score, ["weight", "purse", "odds", "surface", "label", "speed"])
     assert shared == ["weight", "odds"]
     assert one_sided == ["purse", "surface", "speed"]
+
+
+def test_stage_round_trip_keeps_notes_even_when_empty(spark, tmp_path):
+    from furlong.sources.sinks import read_stage, write_stage
+    df = spark.createDataFrame([("R", 1, 2024)], "race_id string, slot int, year int")
+    for name, rows in (("full", df), ("empty", df.limit(0))):
+        path = str(tmp_path / name)
+        write_stage(rows, path, "made-up stage", {"slot": "starter order"}, ["year"])
+        back, desc, notes = read_stage(spark, path)
+        assert desc == "made-up stage" and notes == {"slot": "starter order"}
+        assert back.count() == rows.count()
+        assert [f.name for f in back.schema.fields] == ["race_id", "slot", "year"]
