@@ -25,10 +25,10 @@ ANSWERS = "grp int, kind int, keys array<bigint>, vals array<bigint>"
 
 
 def group_count(docs: DataFrame) -> int:
-    """Groups of about ``GROUP_BYTES`` of stored input, and several for each shuffle partition."""
+    """Groups of about ``GROUP_BYTES`` of stored input, and one for each shuffle partition at least."""
     size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return int(min(max(3 * parts, size // GROUP_BYTES), 1 << 24))
+    return int(min(max(parts, size // GROUP_BYTES), 1 << 24))
 
 
 def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
