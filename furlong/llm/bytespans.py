@@ -88,16 +88,6 @@ def _places(order: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple
     return documents, (rank[text] << PLACE_BITS) | (starts - offsets[text])
 
 
-def _first_of(keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the smallest place of each, and which entries stand at a later one."""
-    order = np.argsort(keys)
-    starts, run = ex.runs(keys[order])
-    least = np.minimum.reduceat(place[order], starts) if len(starts) else place[:0]
-    later = np.empty(len(keys), dtype=bool)
-    later[order] = place[order] > least[run]
-    return keys[order][starts], least, later
-
-
 def _one_value(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, each with its value, or with 0 where it has several."""
     order = np.argsort(keys)
@@ -131,7 +121,7 @@ def _settle(table: pa.Table, data: np.ndarray, offsets: np.ndarray, size: int, w
             mixed: np.ndarray) -> _Group:
     parts = fragments_of(data, offsets, size)
     documents, place = _places(table.column("ord").to_numpy(), offsets, parts.first)
-    later = _first_of(parts.whole, place)[2] | ex.among(parts.whole, whole)
+    later = ex.first_places(parts.whole, place)[2] | ex.among(parts.whole, whole)
     anchors, value = _one_value(parts.anchor, parts.whole)
     several = (value == 0)[np.searchsorted(anchors, parts.anchor)] | ex.among(parts.anchor, mixed)
     gone = _ranges(parts.first[later], parts.last[later] + 1)
@@ -168,7 +158,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
         data, offsets = text_buffer(table.column("text"))
         parts = fragments_of(data, offsets, size)
         documents, place = _places(table.column("ord").to_numpy(), offsets, parts.first)
-        keys, least, _ = _first_of(parts.whole, place)
+        keys, least, _ = ex.first_places(parts.whole, place)
         grp = key[0].as_py()
         return pa.concat_tables([
             ex.question(grp, groups, keys, documents[least >> PLACE_BITS] if len(least) else least),
@@ -179,7 +169,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
         if not len(data):
             return ex.question(0, groups, np.zeros(0, np.uint64), np.zeros(0, np.int64))
         own = _settle(table, data, offsets, size, ex.told_keys(told), ex.told_keys(told, 1))
-        keys, least, _ = _first_of(own.hashes, own.places)
+        keys, least, _ = ex.first_places(own.hashes, own.places)
         return ex.question(key[0].as_py(), groups, keys, own.documents[least >> PLACE_BITS] if len(least) else least)
 
     def cut(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 GROUP_BYTES = 4 << 20
 MESSAGES = "bucket int, grp int, keys array<bigint>, vals array<bigint>"
@@ -31,17 +32,26 @@ def group_count(docs: DataFrame) -> int:
     return int(min(max(parts, size // GROUP_BYTES), 1 << 24))
 
 
-def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: str = "text",
+              whole_rows: bool = False) -> DataFrame:
     """``grp``, ``ord`` (the order of documents), ``id`` and ``text`` of every document.
 
     Documents are ordered by id.  Those without one come last, in an order taken from their text.
+    With ``whole_rows`` the other columns travel along, as the struct ``row``.
     """
     own = F.col(f"`{id_col}`").cast("long")
     text = F.col(f"`{text_col}`")
     late = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     order = F.coalesce(own, late)
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    row = [F.struct(*others, F.lit(True).alias("_")).alias("row")] if whole_rows else []
     return docs.select(F.pmod(F.xxhash64(order), F.lit(groups)).cast("int").alias("grp"),
-                       order.alias("ord"), own.alias("id"), text.alias("text"))
+                       order.alias("ord"), own.alias("id"), text.alias("text"), *row)
+
+
+def with_row(result: str, texts: DataFrame) -> StructType:
+    """The schema ``result`` with the ``row`` column of ``texts`` at its end."""
+    return StructType([*StructType.fromDDL(result).fields, texts.schema["row"]])
 
 
 def packed(label: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -104,6 +114,16 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
+def first_places(keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the smallest place of each, and which entries stand at a later one."""
+    order = np.argsort(keys)
+    starts, run = runs(keys[order])
+    least = np.minimum.reduceat(place[order], starts) if len(starts) else place[:0]
+    later = np.empty(len(keys), dtype=bool)
+    later[order] = place[order] > least[run]
+    return keys[order][starts], least, later
+
+
 def elsewhere_too(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tells a group which of its keys other groups have too."""
     starts, run = runs(keys)

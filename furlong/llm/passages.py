@@ -39,16 +39,6 @@ def _anchors(words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[on], hashes[on]
 
 
-def _first_places(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes, the smallest place of each, and which entries stand at a later place."""
-    order = np.argsort(hashes)
-    starts, run = ex.runs(hashes[order])
-    least = np.minimum.reduceat(place[order], starts) if len(starts) else place[:0]
-    later = np.empty(len(hashes), dtype=bool)
-    later[order] = place[order] > least[run]
-    return hashes[order][starts], least, later
-
-
 def _places(table: pa.Table, words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of documents, and a number for each window that grows with document and start."""
     documents, rank = np.unique(table.column("ord").to_numpy(), return_inverse=True)
@@ -85,14 +75,14 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, id_col: str = "doc
         starts, hashes = word_windows(words, size)
         starts, hashes = starts[near[starts]], hashes[near[starts]]
         documents, place = _places(table, words, starts)
-        keys, least, _ = _first_places(hashes, place)
+        keys, least, _ = ex.first_places(hashes, place)
         return ex.question(key[0].as_py(), groups, keys, documents[least >> 32] if len(least) else least)
 
     def cut(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets = text_buffer(table.column("text"))
         words = words_of(data, offsets)
         starts, hashes = word_windows(words, size)
-        later = _first_places(hashes, _places(table, words, starts)[1])[2]
+        later = ex.first_places(hashes, _places(table, words, starts)[1])[2]
         gone = covered(starts[later | ex.among(hashes, ex.told_keys(told))], size, len(words.text))
         return pa.table({"doc_id": table.column("id"), "n_words": pa.array(words.counts, pa.int64()),
                          "n_removed": pa.array(np.diff(np.r_[0, np.cumsum(gone)][words.first]), pa.int64()),
