@@ -9,10 +9,12 @@ hashes wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 R = 0x9E3779B97F4A7C15
 R_INVERSE = pow(R, -1, 1 << 64)
@@ -58,6 +60,17 @@ def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(raw + (ends - starts).astype(np.uint64))
 
 
+def slices(batches: Iterable[pa.RecordBatch], text_col: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that flat arrays stay small."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for a, b in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows], strict=True):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and each text's offsets in them; a null text is empty."""
     if isinstance(column, pa.ChunkedArray):
