@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm import exchange as ex
-from furlong.llm.hashing import BYTE_VALUES, covered, prefix_sums, run_hashes, text_buffer
+from furlong.llm.hashing import BYTE_VALUES, covered, prefix_sums, ranges, run_hashes, text_buffer
 from furlong.llm.suffixes import longest_previous_factors
 
 CHUNK = 1 << 20
@@ -88,25 +88,6 @@ def _places(order: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple
     return documents, (rank[text] << PLACE_BITS) | (starts - offsets[text])
 
 
-def _one_value(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, each with its value, or with 0 where it has several."""
-    order = np.argsort(keys)
-    starts, _ = ex.runs(keys[order])
-    if not len(starts):
-        return keys, values
-    v = values[order]
-    low, high = np.minimum.reduceat(v, starts), np.maximum.reduceat(v, starts)
-    return keys[order][starts], np.where(low == high, low, 0)
-
-
-def _differs(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tells groups about keys that do not have one and the same value in all of them."""
-    starts, run = ex.runs(keys)
-    if not len(starts):
-        return np.zeros(0, bool), vals
-    return (np.minimum.reduceat(vals, starts) != np.maximum.reduceat(vals, starts))[run], vals
-
-
 class _Group(NamedTuple):
     """What one group of documents knows once its fragments are settled."""
 
@@ -122,26 +103,20 @@ def _settle(table: pa.Table, data: np.ndarray, offsets: np.ndarray, size: int, w
     parts = fragments_of(data, offsets, size)
     documents, place = _places(table.column("ord").to_numpy(), offsets, parts.first)
     later = ex.first_places(parts.whole, place)[2] | ex.among(parts.whole, whole)
-    anchors, value = _one_value(parts.anchor, parts.whole)
+    anchors, value = ex.one_value(parts.anchor, parts.whole)
     several = (value == 0)[np.searchsorted(anchors, parts.anchor)] | ex.among(parts.anchor, mixed)
-    gone = _ranges(parts.first[later], parts.last[later] + 1)
+    gone = ranges(parts.first[later], parts.last[later] + 1)
     edge = several & ~later
     first, last = parts.first[edge], parts.last[edge]
-    text = data[_ranges(first, last + size)]
+    text = data[ranges(first, last + size)]
     shift = np.r_[0, np.cumsum(last - first + size)][:-1]
-    starts, local = _ranges(first, last + 1), _ranges(shift, shift + last - first + 1)
+    starts, local = ranges(first, last + 1), ranges(shift, shift + last - first + 1)
     places = _places(table.column("ord").to_numpy(), offsets, starts)[1]
     repeat = longest_previous_factors(text, local, places, size) >= size
     hashes = run_hashes(prefix_sums(BYTE_VALUES[text]), local[~repeat], local[~repeat] + size)
     return _Group(np.r_[gone, starts[repeat]], starts[~repeat], hashes, places[~repeat], documents)
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges ``[start, end)``, one range after the other."""
-    lengths = ends - starts
-    return np.repeat(starts - np.r_[0, np.cumsum(lengths)][:-1], lengths) + np.arange(lengths.sum())
-
-
 def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the remaining bytes as ``rest``.
@@ -162,7 +137,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
         grp = key[0].as_py()
         return pa.concat_tables([
             ex.question(grp, groups, keys, documents[least >> PLACE_BITS] if len(least) else least),
-            ex.question(grp, groups, *_one_value(parts.anchor, parts.whole), kind=1)])
+            ex.question(grp, groups, *ex.one_value(parts.anchor, parts.whole), kind=1)])
 
     def edges(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets = text_buffer(table.column("text"))
@@ -189,7 +164,7 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
                                                                              pa.py_buffer(data[~gone])]).cast(pa.binary())})
 
     settled = ex.answered(texts.groupBy("grp").applyInArrow(fragments, ex.MESSAGES), groups,
-                          ex.earlier_elsewhere, _differs)
+                          ex.earlier_elsewhere, ex.differs)
     runs = ex.answered(texts.groupBy("grp").cogroup(settled.groupBy("grp")).applyInArrow(edges, ex.MESSAGES),
                        groups, ex.earlier_elsewhere)
     told = settled.unionByName(runs.withColumn("kind", F.lit(2)))

@@ -131,15 +131,44 @@ def elsewhere_too(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def earlier_elsewhere(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tells a group which of its keys another group has with a smaller value."""
+    """Tells a group which of its keys another group has with a smaller value, and the smallest."""
     starts, run = runs(keys)
-    return (vals > np.minimum.reduceat(vals, starts)[run]) if len(keys) else np.zeros(0, bool), vals
+    least = np.minimum.reduceat(vals, starts)[run] if len(keys) else vals
+    return vals > least, least
 
 
-def told_keys(answers: pa.Table, kind: int = 0) -> np.ndarray:
-    """The keys of the answers of one kind, in order."""
+def one_value(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, each with its value, or with 0 where it has several."""
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    if not len(starts):
+        return keys, values
+    v = values[order]
+    low, high = np.minimum.reduceat(v, starts), np.maximum.reduceat(v, starts)
+    return keys[order][starts], np.where(low == high, low, 0)
+
+
+def differs(keys: np.ndarray, vals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tells groups about keys that do not have one and the same value, other than 0, in all of them."""
+    starts, run = runs(keys)
+    if not len(starts):
+        return np.zeros(0, bool), vals
+    return (np.minimum.reduceat(vals, starts) != np.maximum.reduceat(vals, starts))[run], vals
+
+
+def told(answers: pa.Table, kind: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the answers of one kind, in the order of signed numbers, and the value told for each."""
     table = answers.filter(pa.compute.equal(answers.column("kind"), kind)) if answers.num_rows else answers
-    return np.sort(unpacked(table, "grp", "keys")[1]).view(np.uint64) if table.num_rows else np.zeros(0, np.uint64)
+    if not table.num_rows:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    _, keys, vals = unpacked(table, "grp", "keys", "vals")
+    order = np.argsort(keys)
+    return keys[order].view(np.uint64), vals[order]
+
+
+def told_keys(answers: pa.Table, kind: int = 0) -> np.ndarray:
+    """The keys of the answers of one kind, in the order of signed numbers."""
+    return told(answers, kind)[0]
 
 
 def among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:

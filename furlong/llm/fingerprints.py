@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm import exchange as ex
-from furlong.llm.hashing import BYTE_VALUES, R, mix, prefix_sums, run_hashes, text_buffer
+from furlong.llm.hashing import BYTE_VALUES, R, mix, prefix_sums, ranges, run_hashes, text_buffer
 
 SLOTS = 64
 EMPTY = 0xFFFF
@@ -30,12 +30,6 @@ RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint stri
           "near_edited double, near_next double")
 
 
-def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers of the ranges ``[start, end)``, one range after the other."""
-    lengths = ends - starts
-    return np.repeat(starts - np.r_[0, np.cumsum(lengths)][:-1], lengths) + np.arange(lengths.sum())
-
-
 def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Names of the phrases of every text.  ``first`` has the place of each text's first symbol, then the total."""
     n = len(symbols)
