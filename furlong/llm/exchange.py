@@ -49,6 +49,12 @@ def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: st
                        order.alias("ord"), own.alias("id"), text.alias("text"), *row)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Writes a table below a run's shared folder and reads it back, which cuts its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_row(result: str, texts: DataFrame) -> StructType:
     """The schema ``result`` with the ``row`` column of ``texts`` at its end."""
     return StructType([*StructType.fromDDL(result).fields, texts.schema["row"]])

@@ -151,25 +151,20 @@ def similarity_classes(docs: DataFrame, percent: int, size: int, id_col: str = "
     return texts.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(classify, CLASSES)
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def connected(nodes: DataFrame, links: DataFrame, base: str) -> DataFrame:
     """``node`` and ``label``, the smallest node that links lead to, for ``nodes(node, label)`` and ``links(a, b)``.
 
     Every round a node takes the smallest label next to it and then that label's own label, so the
     distance to the smallest node halves.  Labels are stored after every round.
     """
-    both = _stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{base}/links")
+    both = ex.stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{base}/links")
     labels, turn = nodes, 0
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
         lower = labels.join(near, F.col("a") == F.col("node"), "left").select(
             "node", F.col("label").alias("old"), F.least("label", F.coalesce("near", "label")).alias("step"))
         jump = lower.select(F.col("node").alias("step"), F.col("step").alias("jump"))
-        new = _stored(lower.join(jump, "step", "left").select(
+        new = ex.stored(lower.join(jump, "step", "left").select(
             "node", "old", F.least("step", F.coalesce("jump", "step")).alias("label")), f"{base}/labels-{turn}")
         labels, turn = new.select("node", "label"), turn + 1
         if new.where("old <> label").isEmpty():
@@ -196,16 +191,16 @@ def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, i
     are ignored.
     """
     base = new_run_dir(docs.sparkSession, "similar")
-    classes = _stored(similarity_classes(docs, percent, shingle_words, id_col, text_col), f"{base}/classes")
+    classes = ex.stored(similarity_classes(docs, percent, shingle_words, id_col, text_col), f"{base}/classes")
     sets = classes.where(F.size("signatures") > 0)
-    shared = _stored(sets.select("ord", F.explode("signatures").alias("signature")).distinct(), f"{base}/shared")
+    shared = ex.stored(sets.select("ord", F.explode("signatures").alias("signature")).distinct(), f"{base}/shared")
 
     # the class that meets the most others is compared first
     crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
     weight = shared.join(crowd, "signature").groupBy("ord").agg(F.sum("n").alias("weight"))
     heads = (shared.join(weight, "ord").groupBy("signature")
              .agg(F.max(F.struct("weight", (-F.col("ord")).alias("minus"))).alias("head")))
-    pairs = _stored(shared.join(heads, "signature").select(F.col("ord").alias("a"), (-F.col("head.minus")).alias("b"), "head.weight")
+    pairs = ex.stored(shared.join(heads, "signature").select(F.col("ord").alias("a"), (-F.col("head.minus")).alias("b"), "head.weight")
                     .where("a <> b").groupBy("a", "b").agg(F.count("*").alias("votes"), F.max("weight").alias("weight")), f"{base}/pairs")
     best = pairs.groupBy("a").agg(F.max(F.struct("votes", "weight", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     labels = sets.select(F.col("ord").alias("node"), F.col("ord").alias("label"))
