@@ -180,6 +180,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("n") * 100 >= percent * (F.size("x") + F.size("y") - F.col("n"))).select("a", "b"))
 
 
+def _possible_links(shared: DataFrame, labels: DataFrame, best: DataFrame, sets: DataFrame, percent: int, base: str) -> DataFrame:
+    """Pairs across groups that share a signature and may still be linked.
+
+    A set ``u`` was compared with its head ``c``.  What ``u`` shares with another set ``m`` lies in
+    ``c`` or not.  If all of it does, it is at most what ``u`` shares with ``c``, which for most ``m`` is
+    too little for a link.  So ``m`` matters only if it is small enough for that bound, or if it has
+    a shingle that ``u`` has and ``c`` lacks; edited copies of one text rarely do.
+    """
+    placed = shared.join(labels, F.col("ord") == F.col("node"))
+    several = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    across = ex.stored(placed.join(several, "signature").select("signature", "ord", "label"), f"{base}/across")
+    members = across.select("ord", "label").distinct().join(sets.select("ord", "shingles"), "ord")
+    head = best.join(sets.select(F.col("ord").alias("b"), F.col("shingles").alias("of_head")), "b").select(F.col("a").alias("ord"), "of_head")
+    own = ex.stored(members.join(head, "ord", "left").select(
+        "ord", "label", "shingles", F.size("shingles").alias("n"),
+        F.coalesce(F.array_except("shingles", "of_head"), F.array().cast("array<bigint>")).alias("outside")), f"{base}/members")
+    sized = across.join(own.select("ord", "n", (F.col("n") - F.size("outside")).alias("within")), "ord")
+    u = sized.select("signature", F.col("ord").alias("a"), F.col("label").alias("one"), F.col("n").alias("n_a"), F.col("within").alias("w_a"))
+    m = sized.select("signature", F.col("ord").alias("b"), F.col("label").alias("two"), F.col("n").alias("n_b"), F.col("within").alias("w_b"))
+    bound = (100 + percent) * F.least("w_a", "w_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    small = u.join(m, (u.signature == m.signature) & (F.col("one") < F.col("two")) & bound).select("a", "b")
+    rare = own.select(F.col("ord").alias("a"), F.col("label").alias("one"), F.explode("outside").alias("shingle"))
+    every = own.select(F.col("ord").alias("b"), F.col("label").alias("two"), F.explode("shingles").alias("shingle"))
+    return small.unionByName(rare.join(every, "shingle").where("one <> two").select("a", "b")).distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
@@ -214,13 +240,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, i
     rest = apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), labels)
     labels = connected(labels, _linked(rest, sets, percent), f"{base}/rest")
 
-    # signatures that still meet several groups: every pair across groups that was not compared
-    placed = shared.join(labels, F.col("ord") == F.col("node"))
-    open_ = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    across = placed.join(open_, "signature").select("signature", "ord", "label")
-    other = across.select("signature", F.col("ord").alias("b"), F.col("label").alias("two"))
-    left = (across.withColumnsRenamed({"ord": "a", "label": "one"}).join(other, "signature").where("one < two")
-            .select("a", "b").distinct())
+    left = _possible_links(shared, labels, best, sets, percent, base)
     seen = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = connected(labels, _linked(left.join(seen, ["a", "b"], "left_anti"), sets, percent), f"{base}/left")
 
