@@ -88,33 +88,34 @@ def _places(order: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> tuple
     return documents, (rank[text] << PLACE_BITS) | (starts - offsets[text])
 
 
-class _Group(NamedTuple):
-    """What one group of documents knows once its fragments are settled."""
+class _Edges(NamedTuple):
+    """Fragments that no single hash settles: the bytes of all, and each run's start there and in the texts."""
 
-    gone: np.ndarray  # starts of repeated runs
-    open: np.ndarray  # starts that other groups may have earlier
-    hashes: np.ndarray
+    text: np.ndarray
+    local: np.ndarray
+    starts: np.ndarray
     places: np.ndarray
     documents: np.ndarray
 
+    def hashes(self, size: int, which: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return run_hashes(prefix_sums(BYTE_VALUES[self.text]), self.local[which], self.local[which] + size)
 
-def _settle(table: pa.Table, data: np.ndarray, offsets: np.ndarray, size: int, whole: np.ndarray,
-            mixed: np.ndarray) -> _Group:
+
+def _settle(table: pa.Table, data: np.ndarray, offsets: np.ndarray, size: int, told: pa.Table) -> tuple[np.ndarray, _Edges]:
+    """Starts of the runs in fragments that stand earlier as a whole, and what is left open."""
     parts = fragments_of(data, offsets, size)
-    documents, place = _places(table.column("ord").to_numpy(), offsets, parts.first)
-    later = ex.first_places(parts.whole, place)[2] | ex.among(parts.whole, whole)
+    order = table.column("ord").to_numpy()
+    documents, place = _places(order, offsets, parts.first)
+    later = ex.first_places(parts.whole, place)[2] | ex.among(parts.whole, ex.told_keys(told))
     anchors, value = ex.one_value(parts.anchor, parts.whole)
-    several = (value == 0)[np.searchsorted(anchors, parts.anchor)] | ex.among(parts.anchor, mixed)
-    gone = ranges(parts.first[later], parts.last[later] + 1)
+    several = (value == 0)[np.searchsorted(anchors, parts.anchor)] | ex.among(parts.anchor, ex.told_keys(told, 1))
     edge = several & ~later
     first, last = parts.first[edge], parts.last[edge]
-    text = data[ranges(first, last + size)]
     shift = np.r_[0, np.cumsum(last - first + size)][:-1]
-    starts, local = ranges(first, last + 1), ranges(shift, shift + last - first + 1)
-    places = _places(table.column("ord").to_numpy(), offsets, starts)[1]
-    repeat = longest_previous_factors(text, local, places, size) >= size
-    hashes = run_hashes(prefix_sums(BYTE_VALUES[text]), local[~repeat], local[~repeat] + size)
-    return _Group(np.r_[gone, starts[repeat]], starts[~repeat], hashes, places[~repeat], documents)
+    starts = ranges(first, last + 1)
+    return ranges(parts.first[later], parts.last[later] + 1), _Edges(
+        data[ranges(first, last + size)], ranges(shift, shift + last - first + 1), starts,
+        _places(order, offsets, starts)[1], documents)
 
 
 def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_id",
@@ -143,14 +144,17 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
         data, offsets = text_buffer(table.column("text"))
         if not len(data):
             return ex.question(0, groups, np.zeros(0, np.uint64), np.zeros(0, np.int64))
-        own = _settle(table, data, offsets, size, ex.told_keys(told), ex.told_keys(told, 1))
-        keys, least, _ = ex.first_places(own.hashes, own.places)
+        own = _settle(table, data, offsets, size, told)[1]
+        fresh = longest_previous_factors(own.text, own.local, own.places, size) < size
+        keys, least, _ = ex.first_places(own.hashes(size, fresh), own.places[fresh])
         return ex.question(key[0].as_py(), groups, keys, own.documents[least >> PLACE_BITS] if len(least) else least)
 
     def cut(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets = text_buffer(table.column("text"))
-        own = _settle(table, data, offsets, size, ex.told_keys(told), ex.told_keys(told, 1))
-        gone = covered(np.r_[own.gone, own.open[ex.among(own.hashes, ex.told_keys(told, 2))]], size, len(data))
+        whole, own = _settle(table, data, offsets, size, told)
+        hashes = own.hashes(size)
+        again = ex.first_places(hashes, own.places)[2] | ex.among(hashes, ex.told_keys(told, 2))
+        gone = covered(np.r_[whole, own.starts[again]], size, len(data))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = offsets[:-1][offsets[:-1] < len(data)]

@@ -5,35 +5,59 @@ from __future__ import annotations
 import numpy as np
 
 
+FIRST = 8
+
+
 def suffix_ranks(data: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]]:
-    """Ranks of all suffixes by their first 1, 2, 4 .. ``depth`` bytes, by prefix doubling."""
-    rank = data.astype(np.int64) + 1
-    levels, length = [(1, rank)], 1
-    while length < depth:
-        step = min(length, depth - length)
-        # the second half overlaps the first where depth is no power of two; equal overlaps keep the order
-        after = np.r_[rank[step:], np.zeros(min(step, len(rank)), np.int64)]
-        pair = rank * (int(rank.max(initial=0)) + 1) + after
-        order = np.argsort(pair, kind="stable")
-        new = np.r_[1, (pair[order][1:] != pair[order][:-1]).astype(np.int64)] if len(pair) else pair
-        rank = np.empty_like(rank)
+    """Ranks of all suffixes by their first 8, 16, 32 .. ``depth`` bytes, by prefix doubling.
+
+    The first 8 bytes are compared as one number.  Bytes after the end count as zero.
+    """
+    pair = np.zeros(len(data), dtype=np.uint64)
+    for i in range(min(FIRST, depth, len(data))):
+        pair[:len(data) - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
+    length, levels = min(FIRST, depth), []
+    while True:
+        order = np.argsort(pair)
+        new = np.ones(len(pair), dtype=np.int64)
+        new[1:] = pair[order][1:] != pair[order][:-1]
+        rank = np.empty(len(pair), dtype=np.int64)
         rank[order] = np.cumsum(new)
-        length += step
         levels.append((length, rank))
-    return levels
+        if length >= depth:
+            return levels
+        # the second half overlaps the first where depth is no power of two; equal overlaps keep the order
+        step = min(length, depth - length)
+        pair = rank * (len(rank) + 1)
+        pair[:max(len(rank) - step, 0)] += rank[step:]
+        length += step
 
 
-def common_prefixes(levels: list[tuple[int, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def common_prefixes(data: np.ndarray, levels: list[tuple[int, np.ndarray]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many bytes the suffixes at ``left`` and ``right`` share, up to the depth of ``levels``."""
     depth, full = levels[-1]
     whole = full[left] == full[right]
     shared = np.zeros(len(left), dtype=np.int64)
     n = len(full)
-    for length, rank in levels[-2::-1]:
+
+    def extend(length: int, values: np.ndarray) -> None:
         a, b = left + shared, right + shared
-        inside = (a < n) & (b < n)
-        shared += length * (inside & (rank[np.minimum(a, n - 1)] == rank[np.minimum(b, n - 1)]))
-    return np.where(whole, depth, np.minimum(shared, depth))
+        inside = np.maximum(a, b) + length <= n
+        shared[inside] += length * (values[a[inside]] == values[b[inside]])
+
+    for length, rank in levels[-2::-1]:
+        extend(length, rank)
+    for length in (4, 2, 1):
+        extend(length, data if length == 1 else _words(data, length))
+    return np.minimum(np.where(whole, depth, np.minimum(shared, depth)), n - np.maximum(left, right))
+
+
+def _words(data: np.ndarray, length: int) -> np.ndarray:
+    """The ``length`` bytes from each place on as one number."""
+    out = np.zeros(len(data), dtype=np.uint32)
+    for i in range(min(length, len(data))):
+        out[:len(data) - i] |= data[i:].astype(np.uint32) << np.uint32(8 * i)
+    return out
 
 
 def nearest_smaller(place: np.ndarray, lcp: np.ndarray) -> np.ndarray:
@@ -68,7 +92,7 @@ def longest_previous_factors(data: np.ndarray, starts: np.ndarray, place: np.nda
     levels = suffix_ranks(data, depth)
     order = np.lexsort((place, levels[-1][1][starts]))
     at, where = starts[order], place[order]
-    lcp = np.r_[0, common_prefixes(levels, at[:-1], at[1:])]
+    lcp = np.r_[0, common_prefixes(data, levels, at[:-1], at[1:])]
     before = nearest_smaller(where, lcp)
     after = nearest_smaller(where[::-1], np.r_[0, lcp[:0:-1]])[::-1]
     factors = np.empty(len(starts), dtype=np.int64)
