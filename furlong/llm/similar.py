@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.llm import exchange as ex
@@ -186,7 +186,8 @@ def _possible_links(shared: DataFrame, labels: DataFrame, best: DataFrame, sets:
     A set ``u`` was compared with its head ``c``.  What ``u`` shares with another set ``m`` lies in
     ``c`` or not.  If all of it does, it is at most what ``u`` shares with ``c``, which for most ``m`` is
     too little for a link.  So ``m`` matters only if it is small enough for that bound, or if it has
-    a shingle that ``u`` has and ``c`` lacks; edited copies of one text rarely do.
+    shingles that ``u`` has and ``c`` lacks.  Of those it must have more than all but a share of
+    ``100 - percent`` of ``u`` leaves over, so it has one of the rarest that make up this share.
     """
     placed = shared.join(labels, F.col("ord") == F.col("node"))
     several = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
@@ -201,8 +202,12 @@ def _possible_links(shared: DataFrame, labels: DataFrame, best: DataFrame, sets:
     m = sized.select("signature", F.col("ord").alias("b"), F.col("label").alias("two"), F.col("n").alias("n_b"), F.col("within").alias("w_b"))
     bound = (100 + percent) * F.least("w_a", "w_b") >= percent * (F.col("n_a") + F.col("n_b"))
     small = u.join(m, (u.signature == m.signature) & (F.col("one") < F.col("two")) & bound).select("a", "b")
-    rare = own.select(F.col("ord").alias("a"), F.col("label").alias("one"), F.explode("outside").alias("shingle"))
     every = own.select(F.col("ord").alias("b"), F.col("label").alias("two"), F.explode("shingles").alias("shingle"))
+    times = every.groupBy("shingle").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("a").orderBy("times", "shingle")
+    rare = (own.select(F.col("ord").alias("a"), F.col("label").alias("one"), "n", F.explode("outside").alias("shingle"))
+            .join(times, "shingle").withColumn("rank", F.row_number().over(rarest))
+            .where(F.col("rank") <= F.floor(F.col("n") * (100 - percent) / 100) + 1))
     return small.unionByName(rare.join(every, "shingle").where("one <> two").select("a", "b")).distinct()
 
 
