@@ -92,6 +92,8 @@ def _matches(words: Words, block: Block, min_tile: int, threshold: float) -> Ite
     low = np.searchsorted(block.hashes, hashes)
     hit = np.flatnonzero(low < len(block.hashes))
     hit = hit[block.hashes[low[hit]] == hashes[hit]]
+    if not len(hit):
+        return
     low = low[hit]
     times = np.searchsorted(block.hashes, hashes[hit], side="right") - low
     entry = np.repeat(low - np.r_[0, np.cumsum(times)][:-1], times) + np.arange(times.sum())
@@ -99,7 +101,7 @@ def _matches(words: Words, block: Block, min_tile: int, threshold: float) -> Ite
     text, item = words.text[start], block.item[entry]
     order = np.lexsort((item, text))
     text, item, start, entry = text[order], item[order], start[order], entry[order]
-    cuts = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0)]) if len(text) else []
+    cuts = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0)])
     for a, b in zip(cuts, np.r_[cuts[1:], len(text)], strict=True):
         need = threshold * block.words[item[a]]
         if len(np.unique(block.place[entry[a:b]])) * min_tile < need:  # cannot cover enough
