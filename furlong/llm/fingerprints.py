@@ -48,8 +48,9 @@ def parse(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarra
         bit = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.uint64) & np.uint64(63)
         label = np.uint64(2) * bit + ((label >> bit) & np.uint64(1))
         label[opens] = 0
+    # a text ends as if another one followed, so its phrases never depend on its neighbours
     peak = opens.copy()
-    peak[1:-1] |= (label[1:-1] > label[:-2]) & (label[1:-1] >= label[2:])
+    peak[1:] |= (label[1:] > label[:-1]) & (label[1:] >= np.r_[label[2:], np.uint64(0)][:len(label) - 1])
     starts = np.flatnonzero(peak)
     return run_hashes(prefix_sums(symbols), starts, np.r_[starts[1:], len(symbols)][:len(starts)]), np.searchsorted(starts, first)
 
