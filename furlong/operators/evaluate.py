@@ -33,11 +33,15 @@ def position_accuracy(pairs: DataFrame, pred: str = "pred", actual: str = "actua
 
 
 def rank_correlation(pairs: DataFrame, pred: str = "pred", actual: str = "actual") -> DataFrame:
-    """Spearman correlation: Pearson correlation of average ranks over all pairs."""
+    """Spearman correlation: Pearson correlation of average ranks over all pairs.
+
+    NULL with fewer than two pairs, or where one side is constant.
+    """
     p = pairs.where(F.col(pred).isNotNull() & F.col(actual).isNotNull()).select(
         F.col(pred).cast("double").alias("_p"), F.col(actual).cast("double").alias("_a"))
     r = average_ranks(average_ranks(p, "_p", "_rp"), "_a", "_ra")
-    return r.agg(F.count(F.lit(1)).alias("n"), F.corr("_rp", "_ra").alias("rho"))
+    return r.agg(F.count(F.lit(1)).alias("n"), F.try_divide(
+        F.covar_pop("_rp", "_ra"), F.stddev_pop("_rp") * F.stddev_pop("_ra")).alias("rho"))
 
 
 def classification_metrics(scored: DataFrame, score: str = "score", actual: str = "actual",

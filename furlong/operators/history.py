@@ -95,9 +95,14 @@ def array_mean(values: Column) -> Column:
 
 def array_sd_pop(values: Column) -> Column:
     """Population standard deviation of a NULL-free numeric array, NULL when empty."""
-    m = array_mean(values)
-    ss = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + (v.cast("double") - m) * (v.cast("double") - m))
-    return F.sqrt(F.try_divide(ss, F.size(values)))
+    def add(acc: Column, v: Column) -> Column:
+        # count, mean and squared deviation so far, so that one pass is enough
+        off = v.cast("double") - acc["mean"]
+        mean = acc["mean"] + off / (acc["n"] + 1)
+        return F.struct((acc["n"] + 1).alias("n"), mean.alias("mean"), (acc["ss"] + off * (v.cast("double") - mean)).alias("ss"))
+
+    start = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("ss"))
+    return F.aggregate(values, start, add, lambda acc: F.sqrt(F.try_divide(acc["ss"], acc["n"])))
 
 
 def mean_of(h: Column, field: str) -> Column:

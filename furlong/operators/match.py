@@ -64,11 +64,10 @@ def join_by_slot(left: DataFrame, right: DataFrame, how: str = "inner",
 
 
 def scratch_keys(notices: DataFrame) -> DataFrame:
-    """Distinct ``(race_id, slot)`` named by scratch notices; repeats count once."""
+    """Distinct ``(race_id, slot)`` named by scratch notices; what cannot be read is NULL."""
     day = F.try_to_date(F.trim("race_date"), "yyyyMMdd")
     return notices.select(N.race_id("track_code", day, F.col("race_number")).alias("race_id"),
-                          F.col("starter_number").alias("slot")).where(
-        F.col("race_id").isNotNull() & F.col("slot").isNotNull()).distinct()
+                          F.col("starter_number").alias("slot")).distinct()
 
 
 def apply_scratches(entries: DataFrame, notices: DataFrame, odds: str = "odds",

@@ -633,7 +633,7 @@ def market_vs_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Racing(spark, tables_dir)
     scratched, _unknown = ctx.scratched_scoring
     scores = ctx.draws.select("race_id", "slot", R.mean_score(F.col("draws")).alias("score"))
-    s = scores.join(scratched.select("race_id", "slot", "odds", "real_starter"), ["race_id", "slot"], "inner")
+    s = scratched.select("race_id", "slot", "odds", "real_starter").join(scores, ["race_id", "slot"], "left")
     return A.market_vs_model(s)
 
 
