@@ -16,7 +16,6 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furlong.llm import exchange as ex
 from furlong.llm.hashing import BYTE_VALUES, R, mix, prefix_sums, ranges, run_hashes, text_buffer
