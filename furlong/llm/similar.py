@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.llm import exchange as ex
@@ -180,35 +180,40 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("n") * 100 >= percent * (F.size("x") + F.size("y") - F.col("n"))).select("a", "b"))
 
 
-def _possible_links(shared: DataFrame, labels: DataFrame, best: DataFrame, sets: DataFrame, percent: int, base: str) -> DataFrame:
-    """Pairs across groups that share a signature and may still be linked.
+def _possible_links(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, base: str) -> DataFrame:
+    """Pairs across groups that may still be linked, of the sets that share a signature with another group.
 
-    A set ``u`` was compared with its head ``c``.  What ``u`` shares with another set ``m`` lies in
-    ``c`` or not.  If all of it does, it is at most what ``u`` shares with ``c``, which for most ``m`` is
-    too little for a link.  So ``m`` matters only if it is small enough for that bound, or if it has
-    shingles that ``u`` has and ``c`` lacks.  Of those it must have more than all but a share of
-    ``100 - percent`` of ``u`` leaves over, so it has one of the rarest that make up this share.
+    The shingles of every set are put in one order, the rarest first.  At the first shingle that two
+    sets have in common, they can share no more than either has left from there on.  For most pairs
+    this is too little for a link, so passages that many texts share do not pair these texts.  Groups
+    are compared before their members, so members of one group never meet.
     """
     placed = shared.join(labels, F.col("ord") == F.col("node"))
     several = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    across = ex.stored(placed.join(several, "signature").select("signature", "ord", "label"), f"{base}/across")
-    members = across.select("ord", "label").distinct().join(sets.select("ord", "shingles"), "ord")
-    head = best.join(sets.select(F.col("ord").alias("b"), F.col("shingles").alias("of_head")), "b").select(F.col("a").alias("ord"), "of_head")
-    own = ex.stored(members.join(head, "ord", "left").select(
-        "ord", "label", "shingles", F.size("shingles").alias("n"),
-        F.coalesce(F.array_except("shingles", "of_head"), F.array().cast("array<bigint>")).alias("outside")), f"{base}/members")
-    sized = across.join(own.select("ord", "n", (F.col("n") - F.size("outside")).alias("within")), "ord")
-    u = sized.select("signature", F.col("ord").alias("a"), F.col("label").alias("one"), F.col("n").alias("n_a"), F.col("within").alias("w_a"))
-    m = sized.select("signature", F.col("ord").alias("b"), F.col("label").alias("two"), F.col("n").alias("n_b"), F.col("within").alias("w_b"))
-    bound = (100 + percent) * F.least("w_a", "w_b") >= percent * (F.col("n_a") + F.col("n_b"))
-    small = u.join(m, (u.signature == m.signature) & (F.col("one") < F.col("two")) & bound).select("a", "b")
-    every = own.select(F.col("ord").alias("b"), F.col("label").alias("two"), F.explode("shingles").alias("shingle"))
+    members = ex.stored(placed.join(several, "signature").select("ord", "label").distinct()
+                        .join(sets.select("ord", "shingles"), "ord"), f"{base}/members")
+    every = members.select("ord", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     times = every.groupBy("shingle").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("a").orderBy("times", "shingle")
-    rare = (own.select(F.col("ord").alias("a"), F.col("label").alias("one"), "n", F.explode("outside").alias("shingle"))
-            .join(times, "shingle").withColumn("rank", F.row_number().over(rarest))
-            .where(F.col("rank") <= F.floor(F.col("n") * (100 - percent) / 100) + 1))
-    return small.unionByName(rare.join(every, "shingle").where("one <> two").select("a", "b")).distinct()
+    rarest = Window.partitionBy("ord").orderBy("times", "shingle")
+    front = ex.stored(every.join(times, "shingle").withColumn("rest", F.col("n") - F.row_number().over(rarest) + 1)
+                      .where((F.col("rest") * 100 >= percent * F.col("n")) & (F.col("times") > 1))
+                      .select("shingle", "label", "ord", "n", "rest"), f"{base}/front")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("shingle", *[F.col(c).alias(f"{name}_{c}") for c in df.columns if c != "shingle"])
+
+    def reach(one: str, two: str) -> Column:
+        return (100 + percent) * F.least(f"{one}_rest", f"{two}_rest") >= percent * (F.col(f"{one}_n") + F.col(f"{two}_n"))
+
+    groups = front.groupBy("shingle", "label").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    near = side(groups, "g").join(side(groups, "h").withColumnRenamed("shingle", "same"),
+                                  (F.col("shingle") == F.col("same")) & F.expr("g_label < h_label") & reach("g", "h")).drop("same")
+    for group, member in (("g", "a"), ("h", "b")):
+        other = "h" if group == "g" else "a"
+        near = near.join(side(front, member).withColumnRenamed("shingle", "same"),
+                         (F.col("shingle") == F.col("same")) & (F.col(f"{group}_label") == F.col(f"{member}_label"))
+                         & reach(member, other)).drop("same")
+    return near.select(F.col("a_ord").alias("a"), F.col("b_ord").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, id_col: str = "doc_id",
@@ -245,7 +250,7 @@ def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, i
     rest = apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), labels)
     labels = connected(labels, _linked(rest, sets, percent), f"{base}/rest")
 
-    left = _possible_links(shared, labels, best, sets, percent, base)
+    left = _possible_links(shared, labels, sets, percent, base)
     seen = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     labels = connected(labels, _linked(left.join(seen, ["a", "b"], "left_anti"), sets, percent), f"{base}/left")
 
