@@ -121,6 +121,21 @@ def split_rows(df: DataFrame, weights=(0.8, 0.2), names=("train", "test"), seed:
     return df.withColumn("split", expr)
 
 
+def stratified_split(df: DataFrame, by: str, share: float = 0.2, seed: int = 42,
+                     keys: tuple[str, ...] = ("race_id", "slot")) -> DataFrame:
+    """Adds ``split``: ``share`` of the rows for which the boolean ``by`` is true, and of the others, are ``test``.
+
+    Both sides are drawn in the order of a seeded hash of the keys, so the split depends only on the rows.
+    """
+    drawn = df.withColumn("_draw", F.xxhash64(*keys, F.lit(seed)))
+    placed = dense_index(drawn, [F.col(by).asc(), F.col("_draw").asc(), *[F.col(k).asc() for k in keys]], "_place")
+    strata = placed.groupBy(by).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    test = F.col("_place") - F.col("_first") < F.round(F.col("_rows") * share)
+    # at most one row for true, false and NULL each
+    return placed.join(F.broadcast(strata), placed[by].eqNullSafe(strata[by])).drop(strata[by]).withColumn(
+        "split", F.when(test, "test").otherwise("train")).drop("_draw", "_place", "_first", "_rows")
+
+
 def assemble_features(df: DataFrame, features: list[str], label: str) -> DataFrame:
     """Ordered ``features`` array and double ``label``; rows with a NULL feature dropped."""
     cond = F.lit(True)

@@ -29,28 +29,31 @@ def mean_score(draws: Column) -> Column:
     return array_mean(F.filter(draws, lambda v: v.isNotNull()))
 
 
-def ranked_draws(draws: DataFrame) -> DataFrame:
+def ranked_draws(draws: DataFrame, lowest_wins: bool = False) -> DataFrame:
     """Long draws ``(race_id, slot, draw, score, place)``.
 
     In each race and draw, starters with a score above 0 are placed highest
-    first, ties to the lower slot; ``place`` is NULL for the others.
+    first, ties to the lower slot; ``place`` is NULL for the others.  With
+    ``lowest_wins`` the draws are finish positions: the lowest comes first,
+    and only starters without a value have no place.
     """
     long = draws.select("race_id", "slot", F.posexplode("draws").alias("pos", "score"))
     long = long.withColumn("draw", (F.col("pos") + 1).cast("int")).drop("pos")
-    eligible = F.coalesce(F.col("score") > 0, F.lit(False))
-    w = Window.partitionBy("race_id", "draw").orderBy(eligible.desc(), F.col("score").desc(), F.col("slot").asc())
+    eligible = F.col("score").isNotNull() if lowest_wins else F.coalesce(F.col("score") > 0, F.lit(False))
+    best = F.col("score").asc() if lowest_wins else F.col("score").desc()
+    w = Window.partitionBy("race_id", "draw").orderBy(eligible.desc(), best, F.col("slot").asc())
     return long.withColumn("place", F.when(eligible, F.row_number().over(w)))
 
 
-def podium_per_draw(draws: DataFrame) -> DataFrame:
+def podium_per_draw(draws: DataFrame, lowest_wins: bool = False) -> DataFrame:
     """First, second and third slot of each race in each draw; NULL where unfilled."""
-    ranked = ranked_draws(by_race(draws))
+    ranked = ranked_draws(by_race(draws), lowest_wins)
     return ranked.groupBy("race_id", "draw").agg(
         *[F.max(F.when(F.col("place") == k, F.col("slot"))).alias(name)
           for k, name in ((1, "first"), (2, "second"), (3, "third"))])
 
 
-def race_probabilities(draws: DataFrame) -> DataFrame:
+def race_probabilities(draws: DataFrame, lowest_wins: bool = False) -> DataFrame:
     """Win, place and show shares per starter over all of its race's draws.
 
     A starter never placed gets 0.  The denominator is the race's number of
@@ -58,7 +61,7 @@ def race_probabilities(draws: DataFrame) -> DataFrame:
     """
     base = by_race(draws)
     base = base.withColumn("_n", F.max(F.size("draws")).over(Window.partitionBy("race_id")))
-    ranked = ranked_draws(base).where(F.col("place").isNotNull())
+    ranked = ranked_draws(base, lowest_wins).where(F.col("place").isNotNull())
     counts = ranked.groupBy("race_id", "slot").agg(
         F.count_if(F.col("place") == 1).alias("_w"),
         F.count_if(F.col("place") <= 2).alias("_p"),

@@ -143,6 +143,18 @@ def connection_stats(results: DataFrame) -> DataFrame:
     )
 
 
+def partnership_stats(results: DataFrame) -> DataFrame:
+    """Per result row: starts, wins and mean finish of its jockey and trainer together on earlier race days."""
+    r = results.withColumn("_day", N.race_id_parts("race_id")[1]).withColumn("_pair", F.struct("trainer", "jockey"))
+    known = F.col("trainer").isNotNull() & F.col("jockey").isNotNull()
+    s = prior_day_stats(r.where(known), "_pair", "_day")
+    return r.join(s, ["_pair", "_day"], "left").select(
+        "race_id", "slot", "horse_key", F.concat("trainer", F.lit("_"), "jockey").alias("pair_key"),
+        F.coalesce("_n_prior", F.lit(0)).cast("long").alias("pair_starts"),
+        F.coalesce("_wins_prior", F.lit(0)).cast("long").alias("pair_wins"),
+        F.try_divide(F.col("_fs_prior"), F.col("_fc_prior")).alias("pair_mean_finish"))
+
+
 def jockey_win_rate(results: DataFrame, by: str = "jockey") -> DataFrame:
     """The person's win share on each row, over all rows and over earlier days only."""
     r = results.withColumn("_day", N.race_id_parts("race_id")[1])
@@ -186,7 +198,7 @@ def favourite_hit_rates(results: DataFrame) -> DataFrame:
 
 def market_vs_model(starters: DataFrame) -> DataFrame:
     """Per race with a real starter: the favourite and the model's best, with odds and score."""
-    real = starters.where(F.col("real_starter"))
+    real = starters.where(F.col("real_starter") & F.col("race_id").isNotNull())
     g = real.groupBy("race_id").agg(
         F.min(F.when(F.col("odds").isNotNull(), F.struct("odds", "slot", "score"))).alias("fav"),
         F.min(F.when(F.col("score").isNotNull(), F.struct((-F.col("score")).alias("neg"), "slot", "odds", "score"))).alias("best"),

@@ -72,9 +72,13 @@ class Racing:
 
     @cached_property
     def scoring_wide(self) -> DataFrame:
-        """Scoring entries from positional lines, one row per ``(race_id, slot)``."""
-        e = positional.positional_entries(self.positional_fields, wide=True).where(
-            F.col("race_id").isNotNull() & F.col("slot").isNotNull())
+        """Scoring entries, one row per positional line; what a line does not tell is NULL."""
+        return positional.positional_entries(self.positional_fields, wide=True)
+
+    @cached_property
+    def runners(self) -> DataFrame:
+        """Scoring entries that can be told apart, one row per ``(race_id, slot)``: what draws and models refer to."""
+        e = self.scoring_wide.where(F.col("race_id").isNotNull() & F.col("slot").isNotNull())
         w = Window.partitionBy("race_id", "slot").orderBy("source_file", "line_number")
         return e.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
@@ -101,8 +105,12 @@ class Racing:
     @cached_property
     def stake_inputs(self) -> DataFrame:
         """Per draw row: win probability, decimal card odds (morning line + 1) and the real-starter flag."""
-        odds = self.scoring.select("race_id", "slot", (F.col("odds") + 1).alias("odds"))
-        keys = M.scratch_keys(self.raw("scratch_notices")).withColumn("_scr", F.lit(True))
+        return self.stakes_after(self.raw("scratch_notices"))
+
+    def stakes_after(self, notices: DataFrame) -> DataFrame:
+        """The stake inputs when only these scratch ``notices`` count."""
+        odds = self.runners.select("race_id", "slot", (F.col("odds") + 1).alias("odds"))
+        keys = M.scratch_keys(notices).withColumn("_scr", F.lit(True))
         d = self.probabilities.select("race_id", "slot", "p_win").join(odds, ["race_id", "slot"], "left").join(
             keys, ["race_id", "slot"], "left")
         real = F.col("_scr").isNull() & F.col("odds").isNotNull()

@@ -357,8 +357,9 @@ def join_by_slot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_scratches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scoring entries with scratched odds removed and the real-starter flag."""
-    out, _unknown = Racing(spark, tables_dir).scratched_scoring
+    """Scoring entries with scratched odds removed and the real-starter flag; notices without an entry are stored."""
+    out, unknown = Racing(spark, tables_dir).scratched_scoring
+    unknown.write.mode("error").parquet(new_run_dir(spark, "unknown_scratches") + "/notices")
     return out.select("race_id", "slot", "odds", "real_starter")
 
 
@@ -486,6 +487,11 @@ def connection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.connection_stats(Racing(spark, tables_dir).results)
 
 
+def jockey_trainer_combo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Starts, wins and mean finish of each result row's jockey and trainer together on earlier race days."""
+    return A.partnership_stats(Racing(spark, tables_dir).results)
+
+
 def jockey_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jockey's win share on each result row, over all rows and over earlier days."""
     return A.jockey_win_rate(Racing(spark, tables_dir).results)
@@ -560,6 +566,12 @@ def split_rows(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFram
 
 # ---------------------------------------------------------------- draws, probabilities and bets
 
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled starters split 80 to 20 with the same share of winners on both sides."""
+    finished = Racing(spark, tables_dir).labelled.where(F.col("finish_position").isNotNull())
+    return E.stratified_split(finished.select("race_id", "slot", (F.col("finish_position") == 1).alias("won")), "won")
+
+
 def race_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win, place and show shares per starter, stored and exported as CSV."""
     probs = Racing(spark, tables_dir).probabilities

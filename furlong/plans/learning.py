@@ -46,7 +46,7 @@ def assembled(ctx: Racing) -> DataFrame:
 
 def scoring_features(ctx: Racing) -> DataFrame:
     """Scoring-card entries with the base features; odds as decimal odds (morning line + 1)."""
-    s = ctx.scoring_wide
+    s = ctx.runners
     fin = F.filter(F.transform("history", lambda x: x["finish_position"]), lambda v: v.isNotNull())
     return s.select("race_id", "slot", (F.col("odds") + 1).alias("odds"), "distance_f", "purse",
                     F.col("weight").cast("double").alias("weight"), H.array_mean(fin).alias("mean_finish"))
@@ -191,7 +191,7 @@ def card_training_rows(ctx: Racing) -> DataFrame:
 
 def card_scoring_rows(ctx: Racing) -> DataFrame:
     """Scoring-card entries with the same pre-race features (decimal odds = morning line + 1)."""
-    s = ctx.scoring_wide.select("race_id", "slot", "race_date", (F.col("odds") + 1).alias("odds"), "distance_f",
+    s = ctx.runners.select("race_id", "slot", "race_date", (F.col("odds") + 1).alias("odds"), "distance_f",
                                 "purse", F.col("weight").cast("double").alias("weight"), "history")
     return _card_features(s, "finish_position", "speed_figure").drop("history", "race_date")
 
@@ -246,7 +246,7 @@ def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = Racing(spark, tables_dir)
     train = card_training_rows(ctx)
     score = card_scoring_rows(ctx).join(
-        ctx.scoring_wide.select("race_id", "slot", F.col("surface").alias("surface_code")), ["race_id", "slot"], "left")
+        ctx.runners.select("race_id", "slot", F.col("surface").alias("surface_code")), ["race_id", "slot"], "left")
     wanted = CARD_FEATURES + ["label", "surface_code", "post_position"]
     shared, one_sided = E.shared_features(train, score, wanted)
     if one_sided:

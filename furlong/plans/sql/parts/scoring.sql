@@ -53,10 +53,9 @@ WITH lines AS (
                  'speed_figure': speed_figure, 'distance_f': distance_f} ORDER BY k) AS history
     FROM typed_blocks GROUP BY source_file, line_number
 ), keyed AS (
-    SELECT upper(n.track) || '-' || strftime(n.race_date, '%Y-%m-%d') || '-R' || printf('%02d', n.race_number) AS race_id,
+    SELECT CASE WHEN regexp_matches(upper(n.track), '^[A-Z]{2,3}$') THEN
+               upper(n.track) || '-' || strftime(n.race_date, '%Y-%m-%d') || '-R' || printf('%02d', n.race_number) END AS race_id,
            n.*, coalesce(h.history, []) AS history
     FROM named n LEFT JOIN history h ON h.source_file = n.source_file AND h.line_number = n.line_number
 )
 SELECT * EXCLUDE (f) FROM keyed
-WHERE race_id IS NOT NULL AND regexp_matches(upper(track), '^[A-Z]{2,3}$') AND slot IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY race_id, slot ORDER BY source_file, line_number) = 1

@@ -17,21 +17,17 @@ from furlong.functions import normalize as N
 
 # Past-race blocks on a positional line.
 PAST_BLOCKS = 10
-# A column map larger than this is not a column map; refuse to plan with it.
-MAX_MAPPED_FIELDS = 100_000
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
 
 def field_names(column_map: DataFrame) -> dict[int, str]:
     """Field position (1-based) to name, from a column map; NULL rows are ignored.
 
-    The map is schema metadata of bounded size (checked), so it is read on
-    the driver to build the parse schema.
+    The map is schema metadata: it has one row per field of a line, however
+    many lines there are, and the driver needs it to build the parse schema.
     """
     rows = (column_map.where(F.col("column_number").isNotNull() & F.col("header_name").isNotNull())
-            .select("column_number", "header_name").limit(MAX_MAPPED_FIELDS + 1).collect())
-    if len(rows) > MAX_MAPPED_FIELDS:
-        raise ValueError("column map has too many rows to be a field map")
+            .select("column_number", "header_name").distinct().collect())
     return {int(r["column_number"]): str(r["header_name"]).strip() for r in rows}
 
 
@@ -50,8 +46,8 @@ def parse_lines(card_lines: DataFrame, names: dict[int, str], width: int | None
     """Card lines as one all-string column per field; ``source_file`` and ``line_number`` kept."""
     w = width or max(names)
     parsed = F.from_csv(F.col("line"), parse_schema(names, w), CSV_OPTIONS)
-    return card_lines.select("source_file", "line_number", parsed.alias("f")).select(
-        "source_file", "line_number", "f.*")
+    # a generator keeps the optimizer from repeating the parse for every field that a filter reads
+    return card_lines.select("source_file", "line_number", F.inline(F.array(parsed)))
 
 
 def mapped_fields(card_lines: DataFrame, column_map: DataFrame) -> DataFrame:
@@ -120,8 +116,3 @@ def positional_entries(fields: DataFrame, wide: bool = False) -> DataFrame:
             F.col("source_file"), F.col("line_number"),
         ]
     return fields.select(*cols)
-
-
-def read_positional_cards(card_lines: DataFrame, column_map: DataFrame, wide: bool = False) -> DataFrame:
-    """Positional card lines to typed scoring entries with their ten past races."""
-    return positional_entries(mapped_fields(card_lines, column_map), wide=wide)

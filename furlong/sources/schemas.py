@@ -72,6 +72,17 @@ SCRATCH_NOTICES = _struct(
     ("reason", S), ("noted_at", TS),
 )
 
+SCORING_RACES = _struct(("track_code", S), ("race_date", S), ("race_number", L), ("post_time", TS))
+
+SCORING_RESULTS = _struct(
+    ("track_code", S), ("race_date", S), ("race_number", L), ("post_pos", L), ("horse_name", S),
+    ("official_fin", L), ("win_payoff", D), ("loaded_at", TS),
+)
+
+RUN_DRAWS = _struct(("run_id", S), ("race_id", S), ("slot", L), ("draws", T.ArrayType(D, True)))
+
+CHART_FILES = _struct(("source_file", S), ("content", S))
+
 RAW_TABLES = {
     "card_races": CARD_RACES,
     "card_starters": CARD_STARTERS,
@@ -81,4 +92,8 @@ RAW_TABLES = {
     "column_map": COLUMN_MAP,
     "model_draws": MODEL_DRAWS,
     "scratch_notices": SCRATCH_NOTICES,
+    "scoring_races": SCORING_RACES,
+    "scoring_results": SCORING_RESULTS,
+    "run_draws": RUN_DRAWS,
+    "chart_files": CHART_FILES,
 }

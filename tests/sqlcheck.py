@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW_TABLES = ["card_races", "card_starters", "chart_races", "chart_entries", "card_lines", "column_map",
-              "model_draws", "scratch_notices"]
+              "model_draws", "scratch_notices", "scoring_races", "scoring_results", "run_draws"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from furlong.plans import jobs, learning
+from furlong.plans import jobs, learning, outcomes
 from furlong.plans.reference_sql import reference_sql
 from tests.sqlcheck import compare, duck
 
@@ -19,7 +19,7 @@ STATEMENTS = reference_sql()
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(learning, name)
+    return next(getattr(m, name) for m in (jobs, learning, outcomes) if hasattr(m, name))
 
 
 @pytest.fixture(scope="module")
