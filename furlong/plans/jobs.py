@@ -28,6 +28,7 @@ from furlong.plans.context import Racing
 from furlong.session import new_run_dir
 from furlong.sources import cards, charts, sinks
 from furlong.sources import positional as P
+from furlong.sources.chart_xml import read_chart_documents
 
 # Training races are those before this day in the imputation job.
 TRAINING_CUTOFF = "2024-07-01"
@@ -45,6 +46,18 @@ def ingest_result_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.ingest_charts(spark, tables_dir).results
 
 
+def load_chart_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result-chart XML documents as finisher rows; what cannot be read is stored as a report.  An empty load is an error."""
+    read = read_chart_documents(Racing(spark, tables_dir).raw("chart_files"))
+    run = new_run_dir(spark, "chart_documents")
+    read.rows.write.mode("error").parquet(f"{run}/rows")
+    read.unreadable.write.mode("error").parquet(f"{run}/unreadable")
+    rows = spark.read.parquet(f"{run}/rows")
+    if rows.isEmpty():
+        raise RuntimeError(f"no chart document in {tables_dir} gave a row; see {run}/unreadable")
+    return rows
+
+
 def ingest_positional_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional card lines as typed scoring entries with ten past races."""
     return Racing(spark, tables_dir).scoring
@@ -85,11 +98,7 @@ def stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the entries stage by year with a description and column notes, reload and check it."""
     entries = Racing(spark, tables_dir).entries
     path = new_run_dir(spark, "entries_stage") + "/entries"
-    notes = {
-        "race_id": "race key TRACK-yyyy-MM-dd-Rnn", "slot": "starter order in the card file",
-        "horse": "horse name as printed, trimmed", "odds": "morning-line decimal odds",
-        "horse_key": "folded horse name used to match charts",
-    }
+    notes = {c: cards.ENTRY_NOTES[c] for c in entries.columns}
     description = "Typed card entries, one row per race and slot, partitioned by race year."
     sinks.write_stage(entries.withColumn("year", F.year("race_date")), path, description, notes, ["year"])
     back, desc, got = sinks.read_stage(spark, path)
@@ -98,6 +107,8 @@ def stage_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
         raise RuntimeError("stage description or column notes did not survive the reload")
     if [(f.name, f.dataType) for f in back.schema.fields] != [(f.name, f.dataType) for f in entries.schema.fields]:
         raise RuntimeError("stage column types changed on reload")
+    if not (entries.exceptAll(back).isEmpty() and back.exceptAll(entries).isEmpty()):
+        raise RuntimeError("stage rows changed on reload")
     return back.select("race_id", "slot", "horse", "odds")
 
 

@@ -13,12 +13,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furlong.operators import betting as B
 from furlong.operators import encode as E
 from furlong.operators import evaluate as V
 from furlong.operators import history as H
 from furlong.operators import match as M
 from furlong.operators import models as MD
 from furlong.operators import stats as A
+from furlong.operators.ranking import race_probabilities
 from furlong.plans.context import Racing
 from furlong.session import new_run_dir
 
@@ -29,6 +31,7 @@ BASE_FEATURES = ["odds", "distance_f", "purse", "weight", "mean_finish"]
 # Features of the card-scoring model, all known before the race.
 CARD_FEATURES = ["odds", "distance_f", "purse", "weight", "mean_finish", "win_rate", "mean_speed", "layoff",
                  "field_size"]
+CARD_TREE_DEPTH = 12
 SPLIT_SEED = 42
 
 
@@ -64,6 +67,12 @@ def _cached(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _store_quality(spark: SparkSession, name: str, **figures: float | None) -> None:
+    """Store the quality figures of a fitted model as a table of one row per figure."""
+    rows = [(k, None if v is None else float(v)) for k, v in figures.items()]
+    spark.createDataFrame(rows, "figure string, value double").coalesce(1).write.parquet(new_run_dir(spark, name) + "/quality")
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered feature array and finish label per labelled starter."""
     return assembled(Racing(spark, tables_dir)).select("race_id", "slot", "features", "label")
@@ -128,7 +137,7 @@ def fit_additive_trees(spark: SparkSession, tables_dir: str, replicates: int = 2
     stored = _cached(spark, out, "additive_predictions")
     cover = stored.agg(F.avg(((F.col("label") >= F.col("lo")) & (F.col("label") <= F.col("hi"))).cast("double")).alias("c"),
                        F.sqrt(F.avg((F.col("pred") - F.col("label")) ** 2)).alias("rmse")).first()
-    log.info("additive trees: test interval coverage %.4f, test RMSE %.4f", cover["c"] or 0.0, cover["rmse"] or 0.0)
+    _store_quality(spark, "additive_quality", interval_coverage=cover["c"], rmse=cover["rmse"])
     return stored.select("race_id", "slot", "pred", "lo", "hi", "draws")
 
 
@@ -139,7 +148,7 @@ def fit_win_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = _split(rows)
     path = new_run_dir(spark, "win_forest") + "/model"
     out, auc, base_auc = MD.win_classifier(spark, train, test, BASE_FEATURES, ["race_id", "slot"], path)
-    log.info("win classifier: test AUC %.4f, logistic baseline %.4f", auc, base_auc)
+    _store_quality(spark, "win_quality", auc=auc, logistic_auc=base_auc)
     return out.select("race_id", "slot", "p_win", (F.col("p_win") > 0.5).alias("predicted"), "lo", "hi")
 
 
@@ -199,28 +208,28 @@ def card_scoring_rows(ctx: Racing) -> DataFrame:
 def train_and_score_cards(spark: SparkSession, tables_dir: str, trees: int = 100) -> DataFrame:
     """Fit a finish forest on labelled past races, save and reload it, and score the scoring cards.
 
-    The forest is fitted on the training split of races; held-out races give
-    the logged RMSE and Spearman correlation.  The reloaded pipeline must
+    A first fit on the training split of races gives the RMSE and Spearman
+    correlation on held-out races, which are stored.  The forest that scores
+    the cards is then fitted on all of them.  The reloaded pipeline must
     score exactly as the fitted one did.  Draws and predictions are stored.
     """
     ctx = Racing(spark, tables_dir)
     rows = _cached(spark, card_training_rows(ctx), "card_model_rows")
     train, test = _split(rows)
     run = new_run_dir(spark, "card_model")
-    from pyspark.ml.regression import RandomForestRegressor
-    rf = RandomForestRegressor(featuresCol="features_vec", labelCol="label", numTrees=trees, maxDepth=12,
-                               featureSubsetStrategy="sqrt", seed=42)
-    model = MD.feature_pipeline(CARD_FEATURES, rf).fit(train)
+    pipeline = MD.feature_pipeline(CARD_FEATURES, MD.forest_regressor("label", trees, CARD_TREE_DEPTH))
+    trial = pipeline.fit(MD.spread(spark, train))
+    model = pipeline.fit(MD.spread(spark, rows))
     model.write().save(f"{run}/model")
     spark.createDataFrame([(i, c) for i, c in enumerate(CARD_FEATURES)], "position int, feature string").write.parquet(
         f"{run}/feature_list")
     reloaded = PipelineModel.load(f"{run}/model")
-    held = reloaded.transform(test).select(F.col("prediction").alias("pred"), F.col("label").alias("actual"))
+    held = trial.transform(test).select(F.col("prediction").alias("pred"), F.col("label").alias("actual"))
     mean_label = train.agg(F.avg("label")).first()[0]
     m = V.regression_metrics(held).first()
     base = held.agg(F.sqrt(F.avg((F.col("actual") - F.lit(mean_label)) ** 2))).first()[0]
     rho = V.rank_correlation(held).first()["rho"]
-    log.info("card model: held-out RMSE %.4f vs mean %.4f, Spearman %.4f", m["rmse"] or 0, base or 0, rho or 0)
+    _store_quality(spark, "card_quality", rmse=m["rmse"], rmse_of_mean=base, spearman=rho)
     scoring = card_scoring_rows(ctx)
     reloaded.stages[-1].setLeafCol("leaves")
     scored = reloaded.transform(scoring)
@@ -235,6 +244,31 @@ def train_and_score_cards(spark: SparkSession, tables_dir: str, trees: int = 100
     return spark.read.parquet(f"{run}/draws")
 
 
+def model_to_bets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring entry with its finish draws, win, place and show probability, Kelly stake and the race's best bet.
+
+    The forest predicts finish positions, so the lowest draw wins.  Only real starters are ranked;
+    the others have probability and stake 0.  Probabilities and bets are stored as tables.
+    """
+    ctx = Racing(spark, tables_dir)
+    keys = ["race_id", "slot"]
+    draws = train_and_score_cards(spark, tables_dir).select(*keys, "draws")
+    entries, _unknown = ctx.scratched_scoring
+    starters = _cached(spark, entries.select(*keys, "real_starter", (F.col("odds") + 1).alias("odds")).join(draws, keys, "left"),
+                       "starters_with_draws")
+    ranked = race_probabilities(starters.where("real_starter AND race_id IS NOT NULL").select(*keys, "draws"), lowest_wins=True)
+    probs = _cached(spark, ranked, "card_probabilities")
+    shares = [F.coalesce(p, F.lit(0.0)).alias(p) for p in ("p_win", "p_place", "p_show")]
+    stakes = B.kelly_stakes(starters.join(probs, keys, "left").select(*keys, "draws", "real_starter", "odds", *shares))
+    bets = _cached(spark, B.best_bets(stakes.where(F.col("race_id").isNotNull())), "card_bets")
+    order = Window.partitionBy("race_id").orderBy(F.col("real_starter").desc(), F.col("p_win").desc(), F.col("slot").asc())
+    place = F.row_number().over(order)
+    likely = F.when(F.col("real_starter") & F.col("race_id").isNotNull() & (place <= 3), place)
+    return stakes.join(bets.select("race_id", F.col("slot").alias("_bet")), "race_id", "left").select(
+        *keys, "draws", "real_starter", "odds", "p_win", "p_place", "p_show", "kelly", likely.alias("likely_rank"),
+        F.coalesce(F.col("slot") == F.col("_bet"), F.lit(False)).alias("best_bet"))
+
+
 def shared_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring-card rows projected onto the wanted features that training rows also carry as numbers.
 

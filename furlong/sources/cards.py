@@ -25,6 +25,16 @@ ENTRY_COLUMNS = [
     "post_position", "weight", "odds_raw", "odds",
 ]
 
+# What each column of the entries table holds.
+ENTRY_NOTES = {
+    "race_id": "race key TRACK-yyyy-MM-dd-Rnn", "slot": "starter order in the card file", "track": "track code",
+    "race_date": "day of the race", "race_number": "number of the race on its card", "surface": "surface code",
+    "distance_f": "distance in furlongs", "purse": "purse in US dollars", "horse": "horse name as printed, trimmed",
+    "horse_key": "folded horse name used to match charts", "jockey": "jockey's full name", "trainer": "trainer's full name",
+    "program_number": "number on the race program", "post_position": "starting gate", "weight": "weight carried in pounds",
+    "odds_raw": "morning-line odds as printed", "odds": "morning-line decimal odds",
+}
+
 # Extra starter columns kept on the wide entries frame for feature jobs.
 EXTRA_COLUMNS = [
     "source_file", "jockey_last", "trainer_last", "owner", "sire", "dam", "sex",

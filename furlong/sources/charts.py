@@ -2,9 +2,8 @@
 
 Charts are re-issued with corrected placings and a newer ``loaded_at``; some
 are loaded twice and a few have no race number.  The results table keeps,
-per race key, only the entries of the latest chart version.  The same
-:func:`latest_versions` rule is the upsert used when a new batch of charts
-meets an existing results table, in batch and in streaming ingest.
+per race key, only the entries of the latest chart version.  Streaming
+ingest merges its batches by the same :func:`latest_versions` rule.
 """
 
 from __future__ import annotations
@@ -97,22 +96,12 @@ def chart_results(chart_races: DataFrame, chart_entries: DataFrame) -> DataFrame
     return entries.join(facts, ["race_id", "loaded_at"], "left").select(*RESULT_COLUMNS)
 
 
-def upsert_results(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge new result rows into a results table by race key and ``loaded_at``.
-
-    A race whose incoming version is newer replaces all its rows; an older
-    or equal version changes nothing.  Both inputs have the results columns.
-    """
-    cols = existing.columns
-    return latest_versions(existing.unionByName(incoming.select(*cols))).select(*cols)
-
-
 @dataclass
 class ChartIngest:
     """What one chart ingest run produced."""
 
     results: DataFrame
-    skipped_no_race_number: int
+    skipped: DataFrame
     results_path: str
 
 
@@ -123,5 +112,6 @@ def ingest_charts(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out = out_dir or new_run_dir(spark, "chart_ingest")
     path = f"{out}/results"
     chart_results(races, entries).write.mode("error").parquet(path)
-    skipped = entries.where(F.col("race_number").isNull()).count()
-    return ChartIngest(results=spark.read.parquet(path), skipped_no_race_number=skipped, results_path=path)
+    # rows of no race are kept beside the results, with all their columns
+    entries.where(chart_race_id().isNull()).write.mode("error").parquet(f"{out}/skipped")
+    return ChartIngest(results=spark.read.parquet(path), skipped=spark.read.parquet(f"{out}/skipped"), results_path=path)
