@@ -99,7 +99,9 @@ def build_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = out.withColumn("field_size", F.count(F.lit(1)).over(race)).withColumn(
         "field_strength", F.avg("mean_finish").over(race))
     for who in ("jockey", "trainer"):
-        s = A.prior_day_stats(ctx.labelled.where(F.col(who).isNotNull()), who, "race_date").select(
+        # only entries that ran count as earlier starts
+        ran = ctx.labelled.where(F.col(who).isNotNull() & F.col("charted") & F.col("matched"))
+        s = A.prior_day_stats(ran, who, "race_date").select(
             who, "race_date", F.coalesce(F.col("_n_prior"), F.lit(0)).alias(f"{who}_prior_starts"),
             F.try_divide(F.col("_wins_prior").cast("double"), F.col("_n_prior")).alias(f"{who}_prior_win_rate"))
         out = out.join(s, [who, "race_date"], "left")
