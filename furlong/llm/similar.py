@@ -216,7 +216,7 @@ def _possible_links(shared: DataFrame, labels: DataFrame, sets: DataFrame, perce
     return near.select(F.col("a_ord").alias("a"), F.col("b_ord").alias("b")).distinct()
 
 
-def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, id_col: str = "doc_id",
+def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -260,5 +260,5 @@ def similar_groups(docs: DataFrame, percent: int = 85, shingle_words: int = 4, i
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """The group of near copies, alike in 85 percent of their four-word shingles, that each document belongs to."""
+    return similar_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), percent=85, shingle_words=4)

@@ -76,18 +76,19 @@ def test_first_copy_of_a_line_run_stays(docs):
     assert found[0].text is None and found[3].text == "" and found[30].row.source == "s1"
 
 
-def test_similar_groups_equal_all_pairs(docs):
+@pytest.mark.parametrize(("percent", "size"), [(80, 5), (85, 4)])
+def test_similar_groups_equal_all_pairs(docs, percent, size):
     sets = {}
     for i, text in _rows(docs):
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
-        sets[i] = {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if w else set()
+        sets[i] = {tuple(w[k:k + size]) for k in range(max(1, len(w) - size + 1))} if w else set()
     label = {i: i for i in sets}
     for _ in sets:
         for a in sets:
             for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
-    found = similar.similar_groups(docs).collect()
+    found = similar.similar_groups(docs, percent, size).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
