@@ -171,13 +171,22 @@ def connected(nodes: DataFrame, links: DataFrame, base: str) -> DataFrame:
             return labels
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar to ``percent``."""
-    one = sets.select(F.col("ord").alias("a"), F.col("shingles").alias("x"))
-    two = sets.select(F.col("ord").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(one, "a").join(two, "b").withColumn("n", shared)
-            .where(F.col("n") * 100 >= percent * (F.size("x") + F.size("y") - F.col("n"))).select("a", "b"))
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets are similar to ``percent``.
+
+    Similar sets differ in few shingles.  A quarter of the shingles, cut by hash, already shows too many
+    differences for most other pairs, so whole sets are moved for the few that are left.
+    """
+    def compared(pairs: DataFrame, shingles: Column) -> DataFrame:
+        """The pairs that differ in no more of these shingles than similar sets may differ in all."""
+        known = sets.select("ord", F.size("shingles").alias("n"), shingles.alias("s"))
+        one, two = (known.select(F.col("ord").alias(c), F.col("n").alias(f"{c}_n"), F.col("s").alias(f"{c}_s")) for c in "ab")
+        apart = F.size("a_s") + F.size("b_s") - 2 * F.size(F.array_intersect("a_s", "b_s"))
+        close = (100 + percent) * apart <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
+        return pairs.join(one, "a").join(two, "b").where(close).select("a", "b")
+
+    quarter = F.filter("shingles", lambda s: F.shiftrightunsigned(s, 40) % 4 == 0)
+    return compared(ex.stored(compared(pairs, quarter), path), F.col("shingles"))
 
 
 def _possible_links(shared: DataFrame, labels: DataFrame, sets: DataFrame, percent: int, base: str) -> DataFrame:
@@ -240,7 +249,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5, i
                     .where("a <> b").groupBy("a", "b").agg(F.count("*").alias("votes"), F.max("weight").alias("weight")), f"{base}/pairs")
     best = pairs.groupBy("a").agg(F.max(F.struct("votes", "weight", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     labels = sets.select(F.col("ord").alias("node"), F.col("ord").alias("label"))
-    labels = connected(labels, _linked(best, sets, percent), f"{base}/best")
+    labels = connected(labels, _linked(best, sets, percent, f"{base}/close-best"), f"{base}/best")
 
     def apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
         """The pairs that no links join yet."""
@@ -248,11 +257,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5, i
                 .join(labels.select(F.col("node").alias("b"), F.col("label").alias("two")), "b").where("one <> two").select("a", "b"))
 
     rest = apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), labels)
-    labels = connected(labels, _linked(rest, sets, percent), f"{base}/rest")
+    labels = connected(labels, _linked(rest, sets, percent, f"{base}/close-rest"), f"{base}/rest")
 
     left = _possible_links(shared, labels, sets, percent, base)
     seen = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = connected(labels, _linked(left.join(seen, ["a", "b"], "left_anti"), sets, percent), f"{base}/left")
+    left = left.join(seen, ["a", "b"], "left_anti")
+    labels = connected(labels, _linked(left, sets, percent, f"{base}/close-left"), f"{base}/left")
 
     label = F.coalesce("label", "class")
     return classes.select("doc_id", "n_shingles", "class").join(labels, F.col("class") == F.col("node"), "left").select(
