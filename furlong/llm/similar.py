@@ -196,16 +196,17 @@ def _possible_links(shared: DataFrame, labels: DataFrame, sets: DataFrame, perce
     sets have in common, they can share no more than either has left from there on.  For most pairs
     this is too little for a link, so passages that many texts share do not pair these texts.  Groups
     are compared before their members, so members of one group never meet.
+    Shingles of one set only stand first and join nothing, so they are left out before sets are ordered.
     """
     placed = shared.join(labels, F.col("ord") == F.col("node"))
     several = placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     members = ex.stored(placed.join(several, "signature").select("ord", "label").distinct()
                         .join(sets.select("ord", "shingles"), "ord"), f"{base}/members")
     every = members.select("ord", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    times = every.groupBy("shingle").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("ord").orderBy("times", "shingle")
-    front = ex.stored(every.join(times, "shingle").withColumn("rest", F.col("n") - F.row_number().over(rarest) + 1)
-                      .where((F.col("rest") * 100 >= percent * F.col("n")) & (F.col("times") > 1))
+    times = every.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    commonest = Window.partitionBy("ord").orderBy(F.desc("times"), F.desc("shingle"))
+    front = ex.stored(every.join(times, "shingle").withColumn("rest", F.row_number().over(commonest))
+                      .where(F.col("rest") * 100 >= percent * F.col("n"))
                       .select("shingle", "label", "ord", "n", "rest"), f"{base}/front")
 
     def side(df: DataFrame, name: str) -> DataFrame:
