@@ -154,8 +154,8 @@ def similarity_classes(docs: DataFrame, percent: int, size: int, id_col: str = "
 def connected(nodes: DataFrame, links: DataFrame, base: str) -> DataFrame:
     """``node`` and ``label``, the smallest node that links lead to, for ``nodes(node, label)`` and ``links(a, b)``.
 
-    Every round a node takes the smallest label next to it and then that label's own label, so the
-    distance to the smallest node halves.  Labels are stored after every round.
+    Every node is its own label at first.  Every round it takes the smallest label next to it and then that
+    label's own label, so the distance to the smallest node halves.  Labels are stored after every round.
     """
     both = ex.stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), f"{base}/links")
     labels, turn = nodes, 0
@@ -171,6 +171,17 @@ def connected(nodes: DataFrame, links: DataFrame, base: str) -> DataFrame:
             return labels
 
 
+def joined(labels: DataFrame, links: DataFrame, base: str) -> DataFrame:
+    """``labels(node, label)`` of connected groups after more ``links(a, b)``, each of which joins two whole groups."""
+    one, two = (labels.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in "ab")
+    ends = links.join(one, "a").join(two, "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
+    ends = ex.stored(ends, f"{base}/ends")
+    groups = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("label"))
+    lower = connected(groups, ends, base).where("label < node").select(F.col("node").alias("group"), F.col("label").alias("lower"))
+    return ex.stored(labels.join(lower, F.col("label") == F.col("group"), "left").select(
+        "node", F.coalesce("lower", "label").alias("label")), f"{base}/joined")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, path: str) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar to ``percent``.
 
@@ -258,12 +269,12 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5, i
                 .join(labels.select(F.col("node").alias("b"), F.col("label").alias("two")), "b").where("one <> two").select("a", "b"))
 
     rest = apart(pairs.select("a", "b").join(best, ["a", "b"], "left_anti"), labels)
-    labels = connected(labels, _linked(rest, sets, percent, f"{base}/close-rest"), f"{base}/rest")
+    labels = joined(labels, _linked(rest, sets, percent, f"{base}/close-rest"), f"{base}/rest")
 
     left = _possible_links(shared, labels, sets, percent, base)
     seen = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     left = left.join(seen, ["a", "b"], "left_anti")
-    labels = connected(labels, _linked(left, sets, percent, f"{base}/close-left"), f"{base}/left")
+    labels = joined(labels, _linked(left, sets, percent, f"{base}/close-left"), f"{base}/left")
 
     label = F.coalesce("label", "class")
     return classes.select("doc_id", "n_shingles", "class").join(labels, F.col("class") == F.col("node"), "left").select(

@@ -76,8 +76,7 @@ def test_first_copy_of_a_line_run_stays(docs):
     assert found[0].text is None and found[3].text == "" and found[30].row.source == "s1"
 
 
-@pytest.mark.parametrize(("percent", "size"), [(80, 5), (85, 4)])
-def test_similar_groups_equal_all_pairs(docs, percent, size):
+def _similar_groups_of_all_pairs(docs, percent, size):
     sets = {}
     for i, text in _rows(docs):
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text))
@@ -88,8 +87,32 @@ def test_similar_groups_equal_all_pairs(docs, percent, size):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
+    return {i: (len(s), label[i]) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize(("percent", "size"), [(80, 5), (85, 4)])
+def test_similar_groups_equal_all_pairs(docs, percent, size):
     found = similar.similar_groups(docs, percent, size).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), label[i]) for i, s in sets.items()}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _similar_groups_of_all_pairs(docs, percent, size)
+
+
+def test_chains_of_near_copies_are_one_group(spark):
+    """Each text is a window of one long text, a few words on; only neighbours are alike, and ids do not follow the chain."""
+    r = random.Random(4)
+    rows = []
+    for chain in range(2):
+        words = [f"{chain}w{i}" for i in range(300)]
+        rows += [" ".join(words[i * 8:i * 8 + 100]) for i in range(25)]
+    docs = spark.createDataFrame(list(zip(r.sample(range(1000), len(rows)), rows)), "doc_id bigint, text string")
+    found = similar.similar_groups(docs).collect()
+    assert len({x.component_id for x in found}) == 2
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == _similar_groups_of_all_pairs(docs, 80, 5)
+
+
+def test_a_link_between_ordinary_members_joins_whole_groups(spark, tmp_path):
+    labels = spark.createDataFrame([(1, 1), (3, 1), (2, 2), (5, 2), (6, 2), (7, 7)], "node bigint, label bigint")
+    found = similar.joined(labels, spark.createDataFrame([(3, 5)], "a bigint, b bigint"), str(tmp_path / "links"))
+    assert {r.node: r.label for r in found.collect()} == {1: 1, 3: 1, 2: 1, 5: 1, 6: 1, 7: 7}
 
 
 def test_reordered_benchmark_item_is_found(spark):
