@@ -1,10 +1,12 @@
 """Removes line runs that already stand earlier in the corpus.
 
 Documents are sequences of line ids.  Prefix doubling names every run of 1, 2,
-4, 8 .. lines by the names of its two halves.  Suffixes that share a name form
-the interval of suffix order with that common prefix, and all but the first
-suffix of an interval begin a copy.  A maximal repeated run is covered by the
-named runs inside it, so removing every copied named run removes it whole.
+4, 8 .. lines by the names of its two halves, and two overlapping ones name a run
+of any length.  Suffixes that share a name form the interval of suffix order with
+that common prefix, and all but the first suffix of an interval begin a copy.
+Of the runs with enough words, only the shortest from each line and the shortest
+up to each line are named.  Every line of a longer copied run lies in one of these
+inside it, so removing every copied named run removes it whole.
 
 Names are hashes, not ranks: intervals need equal names for equal runs, and no
 order between different ones.
@@ -60,20 +62,31 @@ def lines_of(data: np.ndarray, offsets: np.ndarray) -> Lines:
 
 
 def named_runs(lines: Lines, min_words: int) -> Runs:
-    """Every run of 1, 2, 4 .. lines within a text that has ``min_words`` words, named by doubling."""
+    """The shortest run of ``min_words`` words that starts at each line, and the shortest that ends at each.
+
+    Runs lie within a text.  One of 2, 4, 8 .. lines or more, but fewer than twice as many, is named by
+    the doubled names of its first and its last lines, which overlap.
+    """
+    n = len(lines.ids)
     total = np.r_[0, np.cumsum(lines.words)]
-    first, name, length, found = np.arange(len(lines.ids)), lines.ids, 1, []
-    while len(first):
-        enough = total[first + length] - total[first] >= min_words
-        found.append((first[enough], np.full(enough.sum(), length), name[enough]))
-        # names are kept for a run of neighbouring starts in each text, so the second half is ``length`` further on
-        at = np.searchsorted(first, first + length)
-        whole = (at < len(first)) & (first[np.minimum(at, len(first) - 1)] == first + length)
-        whole &= lines.text[np.minimum(first + length, len(lines.text) - 1)] == lines.text[first]
-        first, name = first[whole], mix(name[whole] * np.uint64(R) + name[at[whole]] + np.uint64(length))
-        length *= 2
-    return Runs(*(np.concatenate(x) for x in zip(*found, strict=True))) if found else \
-        Runs(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
+    at = np.arange(n)
+    # the first line after the shortest run from each line, and the first line of the shortest run up to each line
+    after = np.maximum(np.searchsorted(total, total[:-1] + min_words), at + 1)
+    since = np.minimum(np.searchsorted(total, total[1:] - min_words, side="right") - 1, at)
+    first, end = np.r_[at, since], np.r_[after, at + 1]
+    whole = (first >= 0) & (end <= n)
+    first, end = first[whole], end[whole]
+    whole = lines.text[first] == lines.text[end - 1]
+    first, end = np.divmod(np.unique(first[whole] * (n + 1) + end[whole]), n + 1)
+    length = end - first
+    name, doubled, step = np.zeros(len(first), np.uint64), lines.ids, 1
+    while step <= length.max(initial=0):
+        here = (length >= step) & (length < 2 * step)
+        name[here] = mix(doubled[first[here]] * np.uint64(R) + doubled[end[here] - step] + length[here].astype(np.uint64))
+        # names of runs that reach into the next text are made too, but no run asks for them
+        doubled = mix(doubled[:-step] * np.uint64(R) + doubled[step:] + np.uint64(step))
+        step *= 2
+    return Runs(first, length, name)
 
 
 def _firsts(table: pa.Table, lines: Lines, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -76,6 +76,31 @@ def test_first_copy_of_a_line_run_stays(docs):
     assert found[0].text is None and found[3].text == "" and found[30].row.source == "s1"
 
 
+def test_copied_line_runs_of_any_length_go(spark):
+    """Every line under a run of ten words or more that stands earlier goes, and no other."""
+    r = random.Random(6)
+    line = lambda n: " ".join(r.choice("abcdefghijklmnop") + str(r.randrange(900)) for _ in range(n))
+    menu, verse = [line(1) for _ in range(15)], [line(4) for _ in range(3)]
+    headed, short = [line(2), line(3), "", line(30), line(2), ""], [line(3) for _ in range(3)]
+    texts = [[line(5), *part, line(6)] for part in (menu, verse, headed, short) for _ in range(3)]
+    texts += [r.choices(["x", "y", "x y z", "", "z z z z z"], k=r.randrange(1, 40)) for _ in range(30)]
+    texts = [[*t, "."] for t in texts]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = [False] * len(text)
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                if sum(len(x.split()) for x in text[a:b]) >= 10:
+                    if tuple(text[a:b]) in seen:
+                        gone[a:b] = [True] * (b - a)
+                    seen.add(tuple(text[a:b]))
+        want[i] = len(text), sum(gone), "\n".join(x for x, g in zip(text, gone) if not g)
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {x.doc_id: (x.n_lines, x.n_removed, x.text) for x in lines.remove_repeated_lines(docs).collect()}
+    assert [want[i][1] for i in (1, 4, 7, 10)] == [15, 3, 6, 0]
+    assert found == want
+
+
 def _similar_groups_of_all_pairs(docs, percent, size):
     sets = {}
     for i, text in _rows(docs):
