@@ -2,7 +2,8 @@
 
 Token counts by source, language and topic are raked: each marginal is scaled to
 its target in turn, again and again, until all of them hold (iterative
-proportional fitting).  A document is kept with a probability that follows from
+proportional fitting).  Sources can be as many as documents, so the counts stay in
+Spark.  A document is kept with a probability that follows from
 the fitted weight of its cell.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,6 @@ from furlong.session import new_run_dir
 
 MARGINS = ("source", "lang", "topic")
 TOPIC_BITS = 3
-POOLED = "(other)"
 
 
 def described(docs: DataFrame) -> DataFrame:
@@ -49,71 +48,68 @@ def described(docs: DataFrame) -> DataFrame:
     return whole.mapInArrow(describe, with_row("source string, lang string, topic string, n_words bigint", whole))
 
 
-def tempered_targets(cells: pd.DataFrame, power: float) -> dict[str, pd.Series]:
-    """Target shares of each marginal: the observed ones raised to ``power``, so that below 1 small ones gain."""
-    shares = {m: cells.groupby(m)["tokens"].sum() ** power for m in MARGINS}
-    return {m: s / s.sum() for m, s in shares.items()}
+def tempered_targets(cells: DataFrame, power: float) -> dict[str, DataFrame]:
+    """``share`` of each value of each marginal: its tokens raised to ``power``, so that below 1 small ones gain."""
+    return {m: cells.groupBy(m).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("share")) for m in MARGINS}
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], sweeps: int = 200, tolerance: float = 1e-6) -> np.ndarray:
-    """Token weights of the cells whose marginals have the target shares; the total stays.
+def rake(cells: DataFrame, targets: dict[str, DataFrame], base: str, sweeps: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """The cells with the token ``weight`` that gives their marginals shares in proportion to the targets; the total stays.
 
-    Values without a target, and targets without tokens, take no part.
+    Values without a target, and targets without tokens, take no part.  Where no weights reach all
+    targets, the last marginal holds.  Sweeps end when one moves less than ``tolerance`` of the tokens.
     """
-    weight = cells["tokens"].to_numpy(dtype=float)
-    total = weight.sum()
-    codes = {}
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    table = cells.withColumn("weight", F.col("tokens").cast("double"))
     for m, target in targets.items():
-        code, values = pd.factorize(cells[m])
-        share = target.reindex(values).fillna(0).to_numpy()
-        codes[m] = code, share / max(share.sum(), 1e-300) * total
-    for _ in range(sweeps):
-        off = 0.0
-        for code, want in codes.values():
-            have = np.bincount(code, weight, len(want))
-            factor = np.divide(want, have, out=np.zeros_like(want), where=have > 0)
-            off = max(off, np.abs(have - want).max(initial=0) / max(total, 1))
-            weight = weight * factor[code]
-        if off < tolerance:
+        target = target.join(cells.select(m).distinct(), m)
+        whole = target.agg(F.sum("share")).first()[0] or 1.0
+        table = (table.join(target.select(m, (F.col("share") / whole * total).alias(f"want_{m}")), m, "left")
+                 .fillna(0.0, [f"want_{m}"]))
+    table = stored(table, f"{base}/wanted")
+    for sweep in range(sweeps):
+        new = table.withColumn("old", F.col("weight"))
+        for m in targets:
+            have = new.groupBy(m).agg(F.sum("weight").alias("have"))
+            scaled = F.when(F.col("have") > 0, F.col("weight") * F.col(f"want_{m}") / F.col("have")).otherwise(0.0)
+            new = new.join(have, m).withColumn("weight", scaled).drop("have")
+        table = stored(new, f"{base}/sweep-{sweep}")
+        if (table.agg(F.sum(F.abs(F.col("weight") - F.col("old")))).first()[0] or 0) <= tolerance * total:
             break
-    return weight
+    return table.select(*cells.columns, "weight")
 
 
-def inclusion(tokens: np.ndarray, weight: np.ndarray, share: float) -> np.ndarray:
-    """Probabilities in proportion to ``weight / tokens``, at most 1, that keep ``share`` of all tokens on average."""
-    ratio = np.divide(weight, tokens, out=np.zeros_like(weight), where=tokens > 0)
-    low, high = 0.0, 1 / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if (np.minimum(1, middle * ratio) * tokens).sum() < share * tokens.sum() else (low, middle)
-    return np.minimum(1, high * ratio)
+def inclusion(cells: DataFrame, share: float) -> DataFrame:
+    """The cells with a ``probability`` in proportion to ``weight / tokens``, at most 1, that keeps ``share`` of all tokens on average.
+
+    Cells that reach 1 leave more to the others, so the common factor grows until no further cell reaches it.
+    """
+    total, weight = cells.agg(F.sum("tokens"), F.sum("weight")).first()
+    factor, larger = 0.0, share * total / weight if weight else 0.0
+    while larger > factor * (1 + 1e-12):
+        factor = larger
+        full = F.col("weight") * factor >= F.col("tokens")
+        taken, rest = cells.agg(F.sum(F.when(full, F.col("tokens")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("weight")))).first()
+        larger = (share * total - taken) / rest if rest else factor
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * factor / F.col("tokens")))
 
 
-def sample_mixture(docs: DataFrame, share: float = 0.5, power: float = 0.5, least: float = 0.005, seed: int = 7) -> DataFrame:
+def sample_mixture(docs: DataFrame, share: float = 0.5, power: float = 0.5, seed: int = 7) -> DataFrame:
     """The sampled documents as ``row``, with ``source``, ``lang``, ``topic``, ``n_words`` and ``probability``.
 
-    Targets are the observed token shares raised to ``power``.  Sources and languages with less than
-    ``least`` of the tokens are pooled and share one target, which bounds the number of cells.  About
-    ``share`` of all tokens is kept.  Null sources and languages are values of their own.  Documents
-    without words carry no tokens, so no target asks for them and they are not sampled.  The draw
-    depends on ``seed``, id and text only, so repeated rows are kept or left together.
+    Targets are the observed token shares raised to ``power``, one for every source, language and
+    topic, however small.  About ``share`` of all tokens is kept.  A null source or language counts
+    as an empty one.  Documents without words carry no tokens, so no target asks for them and they
+    are not sampled.  The draw depends on ``seed``, id and text only, so repeated rows are kept or
+    left together.
     """
-    own = described(docs)
-    counts = stored(own.groupBy(*MARGINS).agg(F.sum("n_words").alias("tokens")),
-                    f"{new_run_dir(docs.sparkSession, 'mixture')}/counts")
-    total = counts.agg(F.sum("tokens")).first()[0] or 0
-    large = {m: [r[0] for r in counts.groupBy(m).agg(F.sum("tokens").alias("n")).where(F.col("n") >= max(1, least * total)).collect()]
-             for m in MARGINS[:2]}
-    pooled = lambda m: F.when(F.col(m).isin(large[m]), F.col(m)).otherwise(POOLED) if m in large else F.col(m)
-    cells = (counts.groupBy(*[pooled(m).alias(m) for m in MARGINS]).agg(F.sum("tokens").alias("tokens"))
-             .where("tokens > 0").toPandas())
-    cells["probability"] = inclusion(cells["tokens"].to_numpy(dtype=float), rake(cells, tempered_targets(cells, power)), share)
-    fitted = docs.sparkSession.createDataFrame(
-        cells[[*MARGINS, "probability"]].rename(columns={m: f"cell_{m}" for m in MARGINS}),
-        "cell_source string, cell_lang string, cell_topic string, probability double")
+    own = described(docs).where("n_words > 0")
+    base = new_run_dir(docs.sparkSession, "mixture")
+    cells = stored(own.groupBy(*MARGINS).agg(F.sum("n_words").alias("tokens")), f"{base}/counts")
+    fitted = inclusion(rake(cells, tempered_targets(cells, power), base), share).select(*MARGINS, "probability")
     draw = F.shiftrightunsigned(F.xxhash64(F.col("row.doc_id"), F.col("row.text"), F.lit(seed)), 11) / float(1 << 53)
-    return (own.join(F.broadcast(fitted), [pooled(m) == F.col(f"cell_{m}") for m in MARGINS])
-            .where((F.col("n_words") > 0) & (draw < F.col("probability"))).select(*MARGINS, "n_words", "probability", "row"))
+    return (own.withColumn("draw", draw).join(fitted, list(MARGINS)).where("draw < probability")
+            .select(*MARGINS, "n_words", "probability", "row"))
 
 
 def mixture_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

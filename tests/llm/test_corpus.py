@@ -175,14 +175,25 @@ def test_fingerprints_follow_likeness(docs):
     assert found[21].near_next > 0.7 and found[36].near_next < 0.1 < found[36].near_edited
 
 
-def test_rake_reaches_targets():
+def test_rake_reaches_targets(spark, tmp_path):
     import pandas as pd
     cells = pd.DataFrame({"source": list("aabb"), "lang": list("xyxy"), "topic": ["0"] * 4, "tokens": [10, 20, 30, 40]})
-    want = {"source": pd.Series({"a": .5, "b": .5}), "lang": pd.Series({"x": .3, "y": .7})}
-    weight = pd.Series(mixing.rake(cells, want))
+    want = {"source": {"a": .5, "b": .5}, "lang": {"x": .3, "y": .7}}
+    targets = {m: spark.createDataFrame(list(shares.items()), f"{m} string, share double") for m, shares in want.items()}
+    found = mixing.rake(spark.createDataFrame(cells), targets, str(tmp_path / "rake"))
+    weight = found.toPandas().sort_values(["source", "lang"])["weight"].reset_index(drop=True)
     assert abs(weight[:2].sum() - 50) < 1e-3 and abs(weight[[0, 2]].sum() - 30) < 1e-3
 
 
+def test_every_small_source_has_its_own_target(spark):
+    """Of 300 small sources, those with one document count as much as those with nine."""
+    sizes = {f"s{i}": 1 if i < 200 else 9 for i in range(300)}
+    rows = [(s, "en", "some plain words") for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, source string, lang string, text string")
+    found = mixing.sample_mixture(docs, share=0.1, power=0.0).collect()
+    assert {(sizes[r.source], round(r.probability, 4)) for r in found} == {(1, round(110 / 300, 4)), (9, round(110 / 2700, 4))}
+
+
 def test_mixture_and_scores_cover_odd_rows(docs):
     assert {r.row.doc_id for r in mixing.sample_mixture(docs, share=1.0, power=1.0).collect()} == {i for i, t in _rows(docs) if t.split()}
     scores = scoring.score_texts(docs).collect()
