@@ -33,9 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies; those without an id stay."""
-    copies = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies: the smallest id, and the first of rows that share it or have none.
+
+    Rows without words are like no other and stay.  Rows are told apart by their place in ``docs``,
+    a stored table, which is the same at every read.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = (similar_groups(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+              .join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_row")).alias("first")
+    copies = groups.join(groups.groupBy("component_id").agg(first).select("first._row"), "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from furlong.llm import bytespans, decontaminate, fingerprints, lines, mixing, passages, quality, scoring, similar, warc
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, grp string, ord int"
@@ -140,6 +141,15 @@ def test_a_link_between_ordinary_members_joins_whole_groups(spark, tmp_path):
     assert {r.node: r.label for r in found.collect()} == {1: 1, 3: 1, 2: 1, 5: 1, 6: 1, 7: 7}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark, tmp_path):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    rows = [(5, a), (1, a), (1, a), (None, b), (2, b), (None, b), (3, c), (3, d), (None, None), (None, None), (None, "e"), (None, "e")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    left = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(str(tmp_path / "docs")), "").collect()
+    want = [(1, a), (2, b), (3, c), (3, d), (None, None), (None, None), (None, "e")]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
+
+
 def test_reordered_benchmark_item_is_found(spark):
     a, b = "the quick brown fox jumps high", "over some very lazy sleeping dogs"
     items = spark.createDataFrame([(1, f"{a} {b}"), (2, "too short"), (3, None)], "item_id bigint, text string")
