@@ -10,7 +10,7 @@ equal runs have equal anchors wherever they stand.  The runs of one anchor form
 fragment.  A fragment that stands earlier as a whole is settled by one hash.
 Only where an anchor occurs in fragments that differ, which is at the edges of
 copied text, are single runs compared: suffix order and longest previous factors
-settle those within a group of documents, one hash per remaining run the others.
+settle those within a group of documents, and one hash per run those in other groups.
 """
 
 from __future__ import annotations
@@ -97,8 +97,8 @@ class _Edges(NamedTuple):
     places: np.ndarray
     documents: np.ndarray
 
-    def hashes(self, size: int, which: np.ndarray | slice = slice(None)) -> np.ndarray:
-        return run_hashes(prefix_sums(BYTE_VALUES[self.text]), self.local[which], self.local[which] + size)
+    def hashes(self, size: int) -> np.ndarray:
+        return run_hashes(prefix_sums(BYTE_VALUES[self.text]), self.local, self.local + size)
 
 
 def _settle(table: pa.Table, data: np.ndarray, offsets: np.ndarray, size: int, told: pa.Table) -> tuple[np.ndarray, _Edges]:
@@ -145,15 +145,14 @@ def remove_repeated_bytes(docs: DataFrame, size: int = 100, id_col: str = "doc_i
         if not len(data):
             return ex.question(0, groups, np.zeros(0, np.uint64), np.zeros(0, np.int64))
         own = _settle(table, data, offsets, size, told)[1]
-        fresh = longest_previous_factors(own.text, own.local, own.places, size) < size
-        keys, least, _ = ex.first_places(own.hashes(size, fresh), own.places[fresh])
+        keys, least, _ = ex.first_places(own.hashes(size), own.places)
         return ex.question(key[0].as_py(), groups, keys, own.documents[least >> PLACE_BITS] if len(least) else least)
 
     def cut(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         data, offsets = text_buffer(table.column("text"))
         whole, own = _settle(table, data, offsets, size, told)
-        hashes = own.hashes(size)
-        again = ex.first_places(hashes, own.places)[2] | ex.among(hashes, ex.told_keys(told, 2))
+        again = longest_previous_factors(own.text, own.local, own.places, size) >= size
+        again |= ex.among(own.hashes(size), ex.told_keys(told, 2))
         gone = covered(np.r_[whole, own.starts[again]], size, len(data))
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
