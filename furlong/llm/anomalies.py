@@ -160,7 +160,7 @@ def fit_anomalies(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000)
     """
     mixed = F.xxhash64("doc_id")
     known = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
-             .agg(F.max("quality").alias("quality")).orderBy(mixed, "doc_id").limit(sample_rows))
+             .agg(F.max("quality").cast("int").alias("quality")).orderBy(mixed, "doc_id").limit(sample_rows))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -170,7 +170,7 @@ def fit_anomalies(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000)
                                    "failed": pa.array(rules.failed), "shares": shares})
 
     # sample_rows bounds the broadcast side
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
             .mapInArrow(describe, "doc_id bigint, quality int, failed boolean, shares array<double>")
             .groupBy("doc_id").agg(F.min(F.struct("shares", "failed", "quality")).alias("row"))
             .orderBy(mixed, "doc_id").select("row.*").toPandas())

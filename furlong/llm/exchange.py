@@ -32,6 +32,11 @@ def group_count(docs: DataFrame) -> int:
     return int(min(max(parts, size // GROUP_BYTES), 1 << 24))
 
 
+def bucket_count(groups: int) -> int:
+    """Buckets that the keys of ``groups`` are sorted into: fewer than groups in large tables, where each would send a few keys only."""
+    return max(min(groups, 256), groups // 8)
+
+
 def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: str = "text",
               whole_rows: bool = False) -> DataFrame:
     """``grp``, ``ord`` (the order of documents), ``id`` and ``text`` of every document.
@@ -44,7 +49,8 @@ def in_groups(docs: DataFrame, groups: int, id_col: str = "doc_id", text_col: st
     late = F.xxhash64(text).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     order = F.coalesce(own, late)
     others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
-    row = [F.struct(*others, F.lit(True).alias("_")).alias("row")] if whole_rows else []
+    filler = "_" * (1 + max(map(len, docs.columns)))  # a struct needs a field, also where no column is left
+    row = [F.struct(*others, F.lit(True).alias(filler)).alias("row")] if whole_rows else []
     return docs.select(F.pmod(F.xxhash64(order), F.lit(groups)).cast("int").alias("grp"),
                        order.alias("ord"), own.alias("id"), text.alias("text"), *row)
 
@@ -83,9 +89,9 @@ def unpacked(table: pa.Table, label: str, *columns: str) -> list[np.ndarray]:
     return out
 
 
-def question(grp: int, buckets: int, keys: np.ndarray, vals: np.ndarray, kind: int = 0) -> pa.Table:
-    """Messages of one group: distinct ``keys`` with a value each.  ``kind`` tells several questions apart."""
-    keys = keys.view(np.uint64)
+def question(grp: int, groups: int, keys: np.ndarray, vals: np.ndarray, kind: int = 0) -> pa.Table:
+    """Messages of one of ``groups``: distinct ``keys`` with a value each.  ``kind`` tells several questions apart."""
+    keys, buckets = keys.view(np.uint64), bucket_count(groups)
     bucket, (k, v) = packed(((keys >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32) + np.int32(kind * buckets),
                             keys, vals)
     return pa.table({"bucket": pa.array(bucket, pa.int32()), "grp": pa.array(np.full(len(bucket), grp), pa.int32()),
@@ -95,12 +101,14 @@ def question(grp: int, buckets: int, keys: np.ndarray, vals: np.ndarray, kind: i
 Answer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def answered(messages: DataFrame, buckets: int, *answers: Answer) -> DataFrame:
-    """What each group is told about its keys.
+def answered(messages: DataFrame, groups: int, *answers: Answer) -> DataFrame:
+    """What each of ``groups`` is told about its keys.
 
     ``answers[kind]`` gets the keys of a bucket in order, with their values, and returns which of
     them to tell and the value to tell for each.
     """
+    buckets = bucket_count(groups)
+
     def answer(key: tuple, table: pa.Table) -> pa.Table:
         kind = key[0].as_py() // buckets
         grp, keys, vals = unpacked(table, "grp", "keys", "vals")

@@ -3,9 +3,11 @@
 Candidates come from PartEnum signatures.  Similar sets have similar sizes, so
 sets are sorted into size bands, each about as wide as the similarity allows,
 and only neighbouring bands can match.  Within two neighbouring bands, similar
-sets differ in at most ``k`` shingles.  The shingle domain is cut into more than
-``k`` parts, so two similar sets agree on whole parts, and a set has one signature
-for each part.  Sets that share no signature are never compared.
+sets differ in at most ``k`` shingles.  The shingle domain is cut into so many parts
+that similar sets differ in one shingle at most in some of them, and each part into a
+few cells; the subsets of a part's cells that leave one out are its signatures.  Sets
+that share no signature are never compared, and sets of which too many shingles stand
+in no other set get none.
 
 Sets that are equal are one class with one representative.  A class is compared
 with the most connected classes it shares signatures with; what these links do
@@ -15,6 +17,7 @@ and copies are never paired with each other.
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,9 @@ from furlong.llm import exchange as ex
 from furlong.llm.hashing import R, mix, run_hashes, prefix_sums, text_buffer, word_windows, words_of
 from furlong.session import new_run_dir
 
-CLASSES = "ord bigint, doc_id bigint, n_shingles bigint, class bigint, signatures array<bigint>, shingles array<bigint>"
+CLASSES = "ord bigint, doc_id bigint, n_shingles bigint, class bigint, shingles array<bigint>"
+#: How many shingles may differ in a part, and into how many cells it is cut; the second is for sets with few shingles to a cell.
+SUBSETS = ((1, 3), (2, 5))
 
 
 class Sets(NamedTuple):
@@ -62,12 +67,26 @@ def size_bands(largest: int, percent: int) -> np.ndarray:
     return np.array(lows)
 
 
+def _cells(sets: Sets, parts: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each set cut into ``parts`` parts of ``cells`` cells: text number of each part, cell hashes, and which cells hold anything."""
+    first = np.r_[0, np.cumsum(parts)]
+    use = parts[sets.text] > 0
+    text, hashes = sets.text[use], sets.hashes[use]
+    cell = first[text] * cells + ((hashes >> np.uint64(24)) % (parts[text] * cells).astype(np.uint64)).astype(np.int64)
+    total = np.zeros(first[-1] * cells, dtype=np.uint64)
+    np.add.at(total, cell, mix(hashes))
+    filled = np.bincount(cell, minlength=len(total)) > 0
+    return np.repeat(np.arange(len(parts)), parts), total.reshape(-1, cells), filled.reshape(-1, cells)
+
+
 def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Text number and signature, for each set at the level of its band and at the next.
 
-    Level ``b`` joins bands ``b - 1`` and ``b``.  Similar sets there differ in at most ``k`` shingles
-    and so agree on all but ``k`` parts.  Some of these may be empty, which says nothing; a set with
-    too many empty parts also gets a signature for each of its first shingles in hash order, of
+    Level ``b`` joins bands ``b - 1`` and ``b``.  Similar sets there differ in at most ``k`` shingles, so
+    some of their parts differ in no more than ``apart``.  Such a part is cut into cells, and every way
+    to leave out ``apart`` cells is a signature: one of them leaves out all that differs.  Cells left
+    over may be empty, which says nothing.  A set with many such parts is also cut into larger ones,
+    and if these are no better it gets a signature for each of its first shingles in hash order, of
     which similar sets share one.
     """
     lows = size_bands(int(sets.sizes.max(initial=1)), percent)
@@ -79,18 +98,19 @@ def signatures(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
         top = lows[np.minimum(level + 1, len(lows) - 1)] - 1
         k = (top + np.where(level > 0, lows[level] - 1, 0)) * (100 - percent) // (100 + percent)
         spare = 1 + k // 64
-        parts = np.where(sets.sizes > 0, k + 1 + spare, 0)
-        first = np.r_[0, np.cumsum(parts)]
-        cell = first[sets.text] + ((sets.hashes >> np.uint64(24)) % parts[sets.text].astype(np.uint64)).astype(np.int64)
-        total = np.zeros(first[-1], dtype=np.uint64)
-        np.add.at(total, cell, mix(sets.hashes))
-        filled = np.bincount(cell, minlength=first[-1]) > 0
-        text = np.repeat(np.arange(len(parts)), parts)
-        part = np.arange(first[-1]) - first[text]
-        seed = (level[text] * (1 << 32) + part).astype(np.uint64)
-        found.append((text[filled], mix(total[filled] ^ mix(seed[filled] + np.uint64(R)))))
-        sparse = np.bincount(text[~filled], minlength=len(parts)) > spare
-        prefix = np.where(sparse, sets.sizes - (sets.sizes * percent + 99) // 100 + 1, 0)
+        open_ = sets.sizes > 0
+        for apart, cells in SUBSETS:
+            parts = np.where(open_, k // (apart + 1) + 1 + spare, 0)
+            text, total, filled = _cells(sets, parts, cells)
+            part = np.arange(len(text)) - np.r_[0, np.cumsum(parts)][text]
+            weak = np.zeros(len(text), dtype=bool)
+            for number, kept in enumerate(combinations(range(cells), cells - apart)):
+                some = filled[:, kept].any(1)
+                weak |= ~some
+                seed = ((level[text] * 8 + apart) * (1 << 32) + part * 16 + number).astype(np.uint64)[some]
+                found.append((text[some], mix(total[:, kept].sum(1)[some] ^ mix(seed + np.uint64(R)))))
+            open_ = np.bincount(text[weak], minlength=len(parts)) > spare
+        prefix = np.where(open_, sets.sizes - (sets.sizes * percent + 99) // 100 + 1, 0)
         rank = np.arange(len(sets.text)) - begin[sets.text]
         lead = rank < prefix[sets.text]
         found.append((sets.text[lead], mix(sets.hashes[lead] + level[sets.text[lead]].astype(np.uint64) * np.uint64(R))))
@@ -103,31 +123,41 @@ def _lists(text: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
                                     pa.array(values.view(np.int64)))
 
 
+def _shared(text: np.ndarray, keys: np.ndarray, owner: np.ndarray, told: pa.Table, kind: int) -> np.ndarray:
+    """Which keys another owner has too, in this group of documents or in another."""
+    own, value = ex.one_value(keys, owner[text])
+    return (value == 0)[np.searchsorted(own, keys)] | ex.among(keys, ex.told_keys(told, kind))
+
+
+def _may_be_similar(text: np.ndarray, shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Sets with too many shingles of their own are similar to no other."""
+    return 100 * np.bincount(text[~shared], minlength=len(sizes)) <= (100 - percent) * sizes
+
+
 def similarity_classes(docs: DataFrame, percent: int, size: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document, with the first document that has the same shingles as its class.
 
-    Representatives that share a signature with another class also carry these signatures and
-    their shingles; all others carry none.
+    A quarter of the shingles, cut by hash, is looked up in all other classes.  Representatives of
+    which too many of these stand nowhere else are similar to no other; the others carry their shingles.
     """
     groups = ex.group_count(docs)
     texts = ex.in_groups(docs, groups, id_col, text_col)
 
-    def describe(table: pa.Table) -> tuple[Sets, np.ndarray, np.ndarray, np.ndarray]:
+    def describe(table: pa.Table) -> tuple[Sets, np.ndarray, np.ndarray]:
         sets = shingle_sets(table.column("text"), size)
         whole = np.zeros(table.num_rows, dtype=np.uint64)
         np.add.at(whole, sets.text, mix(sets.hashes + np.uint64(R)))
-        whole = mix(whole + sets.sizes.astype(np.uint64)) | np.uint64(1)
-        return sets, whole, *signatures(sets, percent)
+        return sets, mix(whole + sets.sizes.astype(np.uint64)) | np.uint64(1), (sets.hashes >> np.uint64(40)) % np.uint64(4) == 0
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        sets, whole, text, marks = describe(table)
+        sets, whole, quarter = describe(table)
         some = sets.sizes > 0
         keys, least, _ = ex.first_places(whole[some], table.column("ord").to_numpy()[some])
-        return pa.concat_tables([ex.question(key[0].as_py(), groups, keys, least), ex.question(
-            key[0].as_py(), groups, *ex.one_value(marks, whole[text].view(np.int64)), kind=1)])
+        return pa.concat_tables([ex.question(key[0].as_py(), groups, keys, least), ex.question(key[0].as_py(), groups, *ex.one_value(
+            sets.hashes[quarter], whole.view(np.int64)[sets.text[quarter]]), kind=1)])
 
     def classify(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
-        sets, whole, text, marks = describe(table)
+        sets, whole, quarter = describe(table)
         order = table.column("ord").to_numpy()
         keys, least, _ = ex.first_places(whole, order)
         first = least[np.searchsorted(keys, whole)]
@@ -135,22 +165,49 @@ def similarity_classes(docs: DataFrame, percent: int, size: int, id_col: str = "
         earlier = ex.among(whole, known)
         first[earlier] = elsewhere[np.searchsorted(known.view(np.int64), whole[earlier].view(np.int64))]
         first = np.where(sets.sizes > 0, first, order)
-        own, value = ex.one_value(marks, whole[text].view(np.int64))
-        shared = (value == 0)[np.searchsorted(own, marks)] | ex.among(marks, ex.told_keys(told, 1))
-        shared &= (first == order)[text]
-        text, marks = text[shared], marks[shared]
-        by_text = np.argsort(text, kind="stable")
-        text, marks = text[by_text], marks[by_text]
-        member = np.isin(sets.text, text)
-        n = table.num_rows
+        text = sets.text[quarter]
+        member = _may_be_similar(text, _shared(text, sets.hashes[quarter], whole.view(np.int64), told, 1), sets.sizes, percent)
+        member = (member & (first == order) & (sets.sizes > 0))[sets.text]
         return pa.table({"ord": table.column("ord"), "doc_id": table.column("id"), "n_shingles": pa.array(sets.sizes, pa.int64()),
-                         "class": pa.array(first), "signatures": _lists(text, marks, n),
-                         "shingles": _lists(sets.text[member], sets.hashes[member], n)})
+                         "class": pa.array(first), "shingles": _lists(sets.text[member], sets.hashes[member], table.num_rows)})
 
     answers = ex.answered(texts.groupBy("grp").applyInArrow(ask, ex.MESSAGES), groups, ex.earlier_elsewhere, ex.differs)
     return texts.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(classify, CLASSES)
 
 
+def marked_sets(classes: DataFrame, percent: int) -> DataFrame:
+    """``ord``, ``shingles`` and ``signatures`` of the sets that share enough of all their shingles with other sets."""
+    some = classes.where(F.size("shingles") > 0)
+    groups = ex.group_count(some)
+    dealt = some.select(F.pmod(F.xxhash64("ord"), F.lit(groups)).cast("int").alias("grp"), "ord", "shingles")
+
+    def read(table: pa.Table) -> tuple[Sets, np.ndarray]:
+        sizes = pa.compute.list_value_length(table.column("shingles")).to_numpy().astype(np.int64)
+        text, hashes = np.repeat(np.arange(len(sizes)), sizes), ex.unpacked(table, "ord", "shingles")[1].view(np.uint64)
+        return Sets(text, hashes, sizes), table.column("ord").to_numpy()
+
+    def ask(key: tuple, table: pa.Table) -> pa.Table:
+        sets, order = read(table)
+        return ex.question(key[0].as_py(), groups, *ex.one_value(sets.hashes, order[sets.text] + 1))  # 0 stands for several
+
+    def mark(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
+        if not table.num_rows:
+            return pa.table({"ord": pa.array([], pa.int64()), "shingles": pa.array([], pa.list_(pa.int64())),
+                             "signatures": pa.array([], pa.list_(pa.int64()))})
+        sets, order = read(table)
+        kept = _may_be_similar(sets.text, _shared(sets.text, sets.hashes, order + 1, told, 0), sets.sizes, percent)
+        inside, number = kept[sets.text], np.cumsum(kept) - 1
+        sets = Sets(number[sets.text[inside]], sets.hashes[inside], sets.sizes[kept])
+        text, marks = signatures(sets, percent)
+        by_text = np.argsort(text, kind="stable")
+        return pa.table({"ord": pa.array(order[kept]), "shingles": _lists(sets.text, sets.hashes, len(sets.sizes)),
+                         "signatures": _lists(text[by_text], marks[by_text], len(sets.sizes))})
+
+    answers = ex.answered(dealt.groupBy("grp").applyInArrow(ask, ex.MESSAGES), groups, ex.differs)
+    return dealt.groupBy("grp").cogroup(answers.groupBy("grp")).applyInArrow(
+        mark, "ord bigint, shingles array<bigint>, signatures array<bigint>")
+
+
 def connected(nodes: DataFrame, links: DataFrame, base: str) -> DataFrame:
     """``node`` and ``label``, the smallest node that links lead to, for ``nodes(node, label)`` and ``links(a, b)``.
 
@@ -249,8 +306,10 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle_words: int = 5, i
     """
     base = new_run_dir(docs.sparkSession, "similar")
     classes = ex.stored(similarity_classes(docs, percent, shingle_words, id_col, text_col), f"{base}/classes")
-    sets = classes.where(F.size("signatures") > 0)
-    shared = ex.stored(sets.select("ord", F.explode("signatures").alias("signature")).distinct(), f"{base}/shared")
+    sets = ex.stored(marked_sets(classes, percent), f"{base}/sets")
+    every = sets.select("ord", F.explode("signatures").alias("signature")).distinct()
+    several = every.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
+    shared = ex.stored(every.join(several, "signature"), f"{base}/shared")
 
     # the class that meets the most others is compared first
     crowd = shared.groupBy("signature").agg(F.count("*").alias("n"))
