@@ -28,22 +28,26 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes line runs that stand earlier, and documents of which no line is left."""
     left = remove_repeated_lines(docs).where("n_removed < n_lines or n_lines = 0")
-    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return left.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    kinds = {f.name: f.dataType for f in docs.schema}
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text")}
+    return left.select(*[new.get(c, F.col(f"row.`{c}`")).cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near copies: the smallest id, and the first of rows that share it or have none.
 
-    Rows without words are like no other and stay.  Rows are told apart by their place in ``docs``,
-    a stored table, which is the same at every read.
+    Rows without words are like no other and stay.  Rows are told apart by a number that is stored
+    with them, so it stays the same however often and on whatever machines they are read.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = (similar_groups(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-              .join(rows.select("_row", "doc_id"), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "_row")).alias("first")
-    copies = groups.join(groups.groupBy("component_id").agg(first).select("first._row"), "_row", "left_anti").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    number = "_row"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()), f"{new_run_dir(spark, 'numbered')}/rows")
+    groups = (similar_groups(rows, id_col=number).select(F.col("doc_id").alias("row"), "component_id")
+              .join(rows.select(F.col(number).alias("row"), "doc_id"), "row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "row")).alias("first")
+    copies = groups.join(groups.groupBy("component_id").agg(first).select("first.row"), "row", "left_anti")
+    return rows.join(copies.select(F.col("row").alias(number)), number, "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +56,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Samples the rest so that small sources, languages and topics count for more."""
-    return sample_mixture(docs).select("row.*", *[F.col(m).alias(f"cell_{m}") for m in MARGINS], "n_words", "probability")
+    """Samples the rest so that small sources, languages and topics count for more.
+
+    The cell, the word count and the probability of each document take the place of columns with their names.
+    """
+    told = {**{f"cell_{m}": m for m in MARGINS}, "n_words": "n_words", "probability": "probability"}
+    own = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in told]
+    return sample_mixture(docs).select(*own, *[F.col(c).alias(name) for name, c in told.items()])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
