@@ -63,11 +63,19 @@ def join_by_slot(left: DataFrame, right: DataFrame, how: str = "inner",
     return left.select(*lsel).join(right.select(*rsel), keys, how)
 
 
-def scratch_keys(notices: DataFrame) -> DataFrame:
-    """Distinct ``(race_id, slot)`` named by scratch notices; what cannot be read is NULL."""
+NOTICE_COLUMNS = ["track_code", "race_date", "race_number"]
+
+
+def keyed_notices(notices: DataFrame) -> DataFrame:
+    """Distinct scratch notices as they name their race, with the ``race_id`` and ``slot`` they mean, NULL if unreadable."""
     day = F.try_to_date(F.trim("race_date"), "yyyyMMdd")
     return notices.select(N.race_id("track_code", day, F.col("race_number")).alias("race_id"),
-                          F.col("starter_number").alias("slot")).distinct()
+                          F.col("starter_number").alias("slot"), *NOTICE_COLUMNS).distinct()
+
+
+def scratch_keys(notices: DataFrame) -> DataFrame:
+    """Distinct ``(race_id, slot)`` named by scratch notices; what cannot be read is NULL."""
+    return keyed_notices(notices).select("race_id", "slot").distinct()
 
 
 def apply_scratches(entries: DataFrame, notices: DataFrame, odds: str = "odds",
@@ -75,14 +83,14 @@ def apply_scratches(entries: DataFrame, notices: DataFrame, odds: str = "odds",
     """Scratched slots lose their odds; real starters have odds below ``no_odds``.
 
     Returns the entries with ``odds`` and ``real_starter``, and the distinct
-    notices whose race or slot has no entry.
+    notices whose race or slot has no entry, also those of unreadable races.
     """
     keys = scratch_keys(notices)
     flagged = entries.join(keys.withColumn("_scratched", F.lit(True)), ["race_id", "slot"], "left")
     o = F.when(F.col("_scratched").isNull(), F.col(odds))
     out = flagged.withColumn(odds, o).withColumn(
         "real_starter", F.coalesce(F.col(odds).isNotNull() & (F.col(odds) < no_odds), F.lit(False))).drop("_scratched")
-    unknown = keys.join(entries.select("race_id", "slot"), ["race_id", "slot"], "left_anti")
+    unknown = keyed_notices(notices).join(entries.select("race_id", "slot"), ["race_id", "slot"], "left_anti")
     return out, unknown
 
 

@@ -39,9 +39,9 @@ def race_wide_frames(labelled: DataFrame, slots: int = RACE_WIDE_SLOTS, points=(
     """One row per charted race with ``st{i}_odds`` and ``st{i}_pts`` for slots 1 to ``slots``.
 
     Absent, scratched and odds-less slots get odds 999; points are 3, 2, 1 for
-    the first three and 0 otherwise.  Slots past ``slots`` are dropped.
+    the first three and 0 otherwise.  Slots past ``slots`` have no columns.
     """
-    l = labelled.where(F.col("charted") & (F.col("slot") <= slots))
+    l = labelled.where("charted")
     pts = F.lit(0.0)
     for place in range(len(points), 0, -1):
         pts = F.when(F.col("finish_position") == place, F.lit(float(points[place - 1]))).otherwise(pts)

@@ -28,7 +28,9 @@ from furlong.plans.context import Racing
 from furlong.session import new_run_dir
 from furlong.sources import cards, charts, sinks
 from furlong.sources import positional as P
+from furlong.sources.card_xml import read_card_documents
 from furlong.sources.chart_xml import read_chart_documents
+from furlong.sources.documents import catalogue
 
 # Training races are those before this day in the imputation job.
 TRAINING_CUTOFF = "2024-07-01"
@@ -46,16 +48,44 @@ def ingest_result_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.ingest_charts(spark, tables_dir).results
 
 
+def _stored_load(spark: SparkSession, name: str, rows: DataFrame, unreadable: DataFrame, empty: str) -> DataFrame:
+    """Stores what documents gave and the report of the others; a load without rows is an error."""
+    run = new_run_dir(spark, name)
+    rows.write.mode("error").parquet(f"{run}/rows")
+    unreadable.write.mode("error").parquet(f"{run}/unreadable")
+    stored = spark.read.parquet(f"{run}/rows")
+    if stored.isEmpty():
+        raise RuntimeError(f"{empty} gave a row; see {run}/unreadable")
+    return stored
+
+
 def load_chart_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result-chart XML documents as finisher rows; what cannot be read is stored as a report.  An empty load is an error."""
     read = read_chart_documents(Racing(spark, tables_dir).raw("chart_files"))
-    run = new_run_dir(spark, "chart_documents")
-    read.rows.write.mode("error").parquet(f"{run}/rows")
-    read.unreadable.write.mode("error").parquet(f"{run}/unreadable")
-    rows = spark.read.parquet(f"{run}/rows")
-    if rows.isEmpty():
-        raise RuntimeError(f"no chart document in {tables_dir} gave a row; see {run}/unreadable")
-    return rows
+    return _stored_load(spark, "chart_documents", read.rows, read.unreadable, f"no chart document in {tables_dir}")
+
+
+def load_card_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race-card XML documents as starters with their past races; what cannot be read is stored as a report."""
+    read = read_card_documents(Racing(spark, tables_dir).raw("card_files"))
+    return _stored_load(spark, "card_documents", read.rows, read.unreadable, f"no card document in {tables_dir}")
+
+
+#: What the race catalogue shows of each race, by the element's path.
+CATALOGUE = [
+    ("race_number", "RaceNumber"), ("surface", "Course/Surface/Value"), ("purse", "PurseUSA"), ("horses", "Starters/Horse/HorseName"),
+    ("sires", "Starters/Horse/Sire/HorseName"), ("past_tracks", "Starters/PastPerformance/Track/TrackID"),
+    ("scratches", "Scratch/Name"), ("wager_types", "WagerType"),
+]
+
+
+def catalog_from_paths(spark: SparkSession, tables_dir: str, paths: list[tuple[str, str]] | None = None) -> DataFrame:
+    """One row per race of the card documents, with a column for every ``(column, path)`` the user lists."""
+    columns = CATALOGUE if paths is None else paths
+    found, unreadable = catalogue(Racing(spark, tables_dir).raw("card_files"), "Race", columns, {"num_horses": "Starters/Horse"})
+    unreadable.write.mode("error").parquet(new_run_dir(spark, "card_catalogue") + "/unreadable")
+    day = F.try_to_date(F.nullif(F.regexp_extract("source_file", r"(\d{8})", 1), F.lit("")), "yyyyMMdd")
+    return found.select("source_file", "race_seq", day.alias("race_date"), "num_horses", *[name for name, _ in columns])
 
 
 def ingest_positional_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

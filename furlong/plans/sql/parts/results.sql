@@ -29,7 +29,9 @@ WITH chart_rows AS (
 ), one_per_horse AS (
     SELECT * FROM latest
     QUALIFY row_number() OVER (PARTITION BY race_id, coalesce(horse_key, '#' || slot) ORDER BY slot DESC, finish_position ASC NULLS LAST,
-                                odds ASC NULLS LAST, speed_rating ASC NULLS LAST, lengths_back ASC NULLS LAST, horse) = 1
+                                odds ASC NULLS LAST, speed_rating ASC NULLS LAST, lengths_back ASC NULLS LAST, horse,
+                                dead_heat, jockey ASC NULLS LAST, trainer ASC NULLS LAST, win_payoff ASC NULLS LAST,
+                                place_payoff ASC NULLS LAST, show_payoff ASC NULLS LAST) = 1
 ), races AS (
     SELECT DISTINCT
         upper(trim(track_code)) || '-' || strftime(try_cast(race_date AS DATE), '%Y-%m-%d') || '-R'

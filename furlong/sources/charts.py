@@ -25,7 +25,8 @@ ENTRY_RESULT_COLUMNS = [
 RACE_FACT_COLUMNS = ["surface", "track_condition", "distance", "purse", "win_time"]
 RESULT_COLUMNS = ENTRY_RESULT_COLUMNS + RACE_FACT_COLUMNS + ["loaded_at"]
 # Order that settles two differing rows of one horse and slot in one chart version.
-TIE_BREAK_COLUMNS = ["finish_position", "odds", "speed_rating", "lengths_back", "horse"]
+TIE_BREAK_COLUMNS = ["finish_position", "odds", "speed_rating", "lengths_back",
+                     "horse", "dead_heat", "jockey", "trainer", "win_payoff", "place_payoff", "show_payoff"]
 
 
 def chart_race_id(track="track_code", day="race_date", number="race_number"):
@@ -59,14 +60,14 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
     Both windows are partitioned by ``race_id`` first, so a single exchange on
     the race key serves them.  Within a version a repeated horse keeps its
-    highest slot, which also collapses identical reloaded rows; two rows of
-    one slot that differ keep the one with the most facts filled, so the
-    choice never depends on partitioning.
+    highest slot, which also collapses identical reloaded rows; of rows of one
+    slot that differ, the lowest by ``TIE_BREAK_COLUMNS`` stays, NULLs last.
+    These are all other columns, so the choice never depends on row order.
     """
     race = Window.partitionBy("race_id")
     latest = rows.withColumn("_latest", F.max("loaded_at").over(race)).where(F.col("loaded_at") == F.col("_latest"))
     horse = F.coalesce(F.col("horse_key"), F.concat(F.lit("#"), F.col("slot").cast("string")))
-    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in rows.columns]
+    ties = [F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
     w = Window.partitionBy("race_id", horse).orderBy(F.col("slot").desc(), *ties)
     return latest.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_latest", "_rn")
 

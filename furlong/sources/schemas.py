@@ -83,6 +83,8 @@ RUN_DRAWS = _struct(("run_id", S), ("race_id", S), ("slot", L), ("draws", T.Arra
 
 CHART_FILES = _struct(("source_file", S), ("content", S))
 
+CARD_FILES = CHART_FILES
+
 RAW_TABLES = {
     "card_races": CARD_RACES,
     "card_starters": CARD_STARTERS,
@@ -96,4 +98,5 @@ RAW_TABLES = {
     "scoring_results": SCORING_RESULTS,
     "run_draws": RUN_DRAWS,
     "chart_files": CHART_FILES,
+    "card_files": CARD_FILES,
 }
