@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from furlong.functions import normalize as N
 from furlong.operators.ordering import dense_index
+from furlong.operators.stats import with_totals
 
 # More categories than this are not one-hot encoded as columns.
 MAX_ONE_HOT_CATEGORIES = 1_000
@@ -43,6 +45,30 @@ def build_vocabulary(df: DataFrame, col: str, field: str, order: str = "sorted",
     raise ValueError(f"unknown vocabulary order {order!r}")
 
 
+def name_places(train: DataFrame, roles: list[str]) -> DataFrame:
+    """``(role, name, place)``: a place from 0 for every distinct name of each role column, roles in the given order.
+
+    Names are compared trimmed, in lower case and with single spaces; within a role they stand in code-point order.
+    """
+    named = F.inline(F.array(*[F.struct(F.lit(i).alias("role"), N.collapse_spaces_lower(c).alias("name")) for i, c in enumerate(roles)]))
+    distinct = train.select(named).where(F.col("name").isNotNull()).distinct()
+    return dense_index(distinct, [F.col("role").asc(), F.col("name").asc()], "place").select(
+        F.element_at(F.array(*[F.lit(c) for c in roles]), F.col("role") + 1).alias("role"), "name", "place")
+
+
+def sparse_names(df: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame:
+    """Per row of ``df``, told apart by ``keys``: the ascending places of its names (``ones``) and the number of all places (``width``).
+
+    ``df`` has a column for each role of :func:`name_places`.  Missing and unknown names add no place.
+    The names are joined, not turned into columns, so there may be any number of them.
+    """
+    roles = [c for c in df.columns if c not in keys]
+    names = F.array(*[F.struct(F.lit(c).alias("role"), N.collapse_spaces_lower(c).alias("name")) for c in roles])
+    long = df.select(*keys, F.explode_outer(F.filter(names, lambda x: x["name"].isNotNull())).alias("_n")).select(*keys, "_n.*")
+    found = long.join(places, ["role", "name"], "left").groupBy(*keys).agg(F.sort_array(F.collect_list("place")).alias("ones"))
+    return with_totals(found, places.agg(F.count(F.lit(1)).alias("width")))
+
+
 def fit_categories(train: DataFrame, col: str) -> list[str]:
     """Sorted distinct upper-cased categories of ``col`` in the training rows."""
     rows = (train.select(F.upper(F.trim(col)).alias("c")).where(F.col("c").isNotNull()).distinct()

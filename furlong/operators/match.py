@@ -100,3 +100,26 @@ def lookup_ids(df: DataFrame, vocabulary: DataFrame, name: str = "horse", field:
     v = vocabulary.where(F.col("field") == field).select(F.col("value").alias("_v"), F.col("id").alias("_id"))
     keyed = df.withColumn("_v", F.lower(F.trim(F.col(name))))
     return keyed.join(v, "_v", "left").withColumn(f"{field}_id", F.coalesce(F.col("_id"), F.lit(unseen).cast("long"))).drop("_v", "_id")
+
+
+def resolve_race_ids(races: DataFrame) -> DataFrame:
+    """One key per race, also where its number is missing; a key that several races could have is never guessed.
+
+    ``races`` has ``kind``, ``source_file``, ``race_seq``, ``track``, ``race_date`` and ``race_number``.
+    A race claims the key of its number, or else of its place in the document.  A key that several
+    races of one kind claim goes to the only one that claims it by number, if there is one.
+    ``claims`` counts the races of the kind that claim the key; ``paired`` tells whether a race of
+    another kind has the same key.
+    """
+    numbered = F.coalesce(F.col("race_number") > 0, F.lit(False))
+    claimed = races.select(
+        "kind", "source_file", "race_seq", F.when(numbered, "number").otherwise("place").alias("claim"),
+        N.race_id("track", "race_date", F.when(numbered, F.col("race_number")).otherwise(F.col("race_seq"))).alias("claimed_id"))
+    per_kind = claimed.where(F.col("claimed_id").isNotNull()).groupBy("claimed_id", "kind").agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if(F.col("claim") == "number").alias("_numbered"))
+    settled = (F.col("claims") == 1) | (F.col("_numbered") == 1)
+    kinds = per_kind.groupBy("claimed_id").agg(F.count_if(settled).alias("_kinds"))
+    known = claimed.join(per_kind, ["claimed_id", "kind"], "left").join(kinds, "claimed_id", "left")
+    mine = F.coalesce((F.col("claims") == 1) | (F.col("_numbered") == 1) & (F.col("claim") == "number"), F.lit(False))
+    return known.select("kind", "source_file", "race_seq", "claim", "claimed_id", F.when(mine, F.col("claimed_id")).alias("race_id"),
+                        (mine & (F.coalesce("_kinds", F.lit(0)) > 1)).alias("paired"), "claims")

@@ -28,8 +28,8 @@ from furlong.plans.context import Racing
 from furlong.session import new_run_dir
 from furlong.sources import cards, charts, sinks
 from furlong.sources import positional as P
-from furlong.sources.card_xml import read_card_documents
-from furlong.sources.chart_xml import read_chart_documents
+from furlong.sources.card_xml import card_document_races, read_card_documents
+from furlong.sources.chart_xml import chart_document_races, read_chart_documents
 from furlong.sources.documents import catalogue
 
 # Training races are those before this day in the imputation job.
@@ -88,6 +88,23 @@ def catalog_from_paths(spark: SparkSession, tables_dir: str, paths: list[tuple[s
     return found.select("source_file", "race_seq", day.alias("race_date"), "num_horses", *[name for name, _ in columns])
 
 
+def resolve_race_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One race key for every race of the card and chart documents; the races of ambiguous keys are stored as a list."""
+    ctx = Racing(spark, tables_dir)
+    cards_ = card_document_races(ctx.raw("card_files")).select(
+        F.lit("card").alias("kind"), "source_file", "race_seq", N.card_file_track("source_file").alias("track"),
+        N.card_file_date("source_file").alias("race_date"), N.to_integer("race_number").alias("race_number"))
+    charts_, _broken = chart_document_races(ctx.raw("chart_files"))
+    charts_ = charts_.select(
+        F.lit("chart").alias("kind"), "source_file", "race_seq", F.col("track_code").alias("track"),
+        N.parse_date("race_date").alias("race_date"), N.to_integer("race._NUMBER").alias("race_number"))
+    run = new_run_dir(spark, "race_ids")
+    M.resolve_race_ids(cards_.unionByName(charts_)).write.mode("error").parquet(f"{run}/races")
+    found = spark.read.parquet(f"{run}/races")
+    found.where("claimed_id IS NOT NULL AND claims > 1").write.mode("error").parquet(f"{run}/ambiguous")
+    return found.drop("claims")
+
+
 def ingest_positional_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional card lines as typed scoring entries with ten past races."""
     return Racing(spark, tables_dir).scoring
@@ -583,6 +600,15 @@ def one_hot_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.drop("surface")
 
 
+def sparse_name_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places of each scoring starter's horse, jockey and trainer names among all names of the training cards."""
+    ctx = Racing(spark, tables_dir)
+    places = E.name_places(ctx.raw("card_starters"), ["horse_name", "jockey_last", "trainer_last"])
+    starters = ctx.scoring_wide.select("source_file", "line_number", "race_id", "slot", F.col("horse").alias("horse_name"),
+                                       N.surname("jockey").alias("jockey_last"), N.surname("trainer").alias("trainer_last"))
+    return E.sparse_names(starters, places, ["source_file", "line_number", "race_id", "slot"]).select("race_id", "slot", "width", "ones")
+
+
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring odds and purse z-scored with training mean and sample deviation."""
     ctx = Racing(spark, tables_dir)

@@ -31,6 +31,15 @@ def _text(path: str, name: str) -> Column:
     return N.blank_to_null(path).alias(name)
 
 
+def chart_document_races(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every race of the well-formed documents with its track, date and place (``race_seq``), and the other documents."""
+    parsed = files.distinct().select("source_file", F.inline(F.array(F.from_xml("content", CHART, XML_OPTIONS))))
+    broken = F.col("_broken").isNotNull() | F.col("RACE").isNull() & F.col("TRACK").isNull() & F.col("_RACE_DATE").isNull()
+    races = parsed.where(~broken).select("source_file", _text("TRACK.CODE", "track_code"), _text("_RACE_DATE", "race_date"),
+                                         F.posexplode("RACE").alias("_at", "race")).withColumn("race_seq", F.col("_at") + 1)
+    return races, parsed.where(broken).select("source_file", F.lit("document is not well-formed").alias("reason"))
+
+
 def read_chart_documents(files: DataFrame) -> ChartDocuments:
     """Reads one XML document per row of ``files(source_file, content)``.
 
@@ -38,13 +47,9 @@ def read_chart_documents(files: DataFrame) -> ChartDocuments:
     else is kept.  Absent and blank elements, and text in a numeric place, are NULL.  Repeated rows
     count once.
     """
-    parsed = files.distinct().select("source_file", F.inline(F.array(F.from_xml("content", CHART, XML_OPTIONS))))
-    broken = F.col("_broken").isNotNull() | F.col("RACE").isNull() & F.col("TRACK").isNull() & F.col("_RACE_DATE").isNull()
-    races = parsed.where(~broken).select("source_file", _text("TRACK.CODE", "track_code"), _text("_RACE_DATE", "race_date"),
-                                         F.posexplode("RACE").alias("_at", "race")).withColumn("race_seq", F.col("_at") + 1)
+    races, broken = chart_document_races(files)
     number = N.to_integer("race._NUMBER")
-    unreadable = parsed.where(broken).select("source_file", F.lit(None).cast("int").alias("race_seq"),
-                                             F.lit("document is not well-formed").alias("reason")).unionByName(
+    unreadable = broken.select("source_file", F.lit(None).cast("int").alias("race_seq"), "reason").unionByName(
         races.where(number.isNull()).select("source_file", "race_seq", F.lit("race has no whole number").alias("reason")))
     entries = races.where(number.isNotNull()).select("*", F.posexplode("race.ENTRY").alias("_place", "e"))
     calls = F.transform("e.POINT_OF_CALL", lambda p: F.struct(N.blank_to_null(p["_WHICH"]).alias("which"),
