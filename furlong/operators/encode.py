@@ -1,6 +1,6 @@
 """Feature encoding fitted on training rows and reused for scoring rows.
 
-Fitted state is a handful of numbers or a short category list (checked),
+Fitted state is a handful of numbers or a short category list,
 held like model parameters and applied as literals; vocabularies are
 tables, built with a distributed global order and joined.
 """
@@ -17,9 +17,6 @@ from furlong.functions import normalize as N
 from furlong.operators.ordering import dense_index
 from furlong.operators.stats import with_totals
 
-# More categories than this are not one-hot encoded as columns.
-MAX_ONE_HOT_CATEGORIES = 1_000
-
 
 def build_vocabulary(df: DataFrame, col: str, field: str, order: str = "sorted", seed: int = 42) -> DataFrame:
     """An integer id per distinct trimmed, lower-cased value (NULL and empty skipped).
@@ -70,12 +67,12 @@ def sparse_names(df: DataFrame, places: DataFrame, keys: list[str]) -> DataFrame
 
 
 def fit_categories(train: DataFrame, col: str) -> list[str]:
-    """Sorted distinct upper-cased categories of ``col`` in the training rows."""
-    rows = (train.select(F.upper(F.trim(col)).alias("c")).where(F.col("c").isNotNull()).distinct()
-            .orderBy("c").limit(MAX_ONE_HOT_CATEGORIES + 1).collect())
-    if len(rows) > MAX_ONE_HOT_CATEGORIES:
-        raise ValueError(f"{col} has too many categories for indicator columns")
-    return [r["c"] for r in rows]
+    """Sorted distinct upper-cased categories of ``col`` in the training rows.
+
+    Each becomes a column, so the list is part of a schema.  For names of horses or people use :func:`sparse_names`.
+    """
+    found = train.select(F.upper(F.trim(col)).alias("c")).where(F.col("c").isNotNull()).distinct()
+    return sorted(r["c"] for r in found.collect())
 
 
 def one_hot(df: DataFrame, col: str, categories: list[str], prefix: str | None = None,

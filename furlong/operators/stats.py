@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions import normalize as N
+from furlong.operators.ordering import running_sum
+from furlong.session import shared_dir
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
@@ -45,29 +47,57 @@ def check_winners(results: DataFrame) -> DataFrame:
     return w.where(F.col("winners") != 1)
 
 
+def value_counts(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """``(column_name, value, n)``: how often each number occurs in each column, NULLs left out."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value")) for c in cols])
+    return df.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def exact_quantiles(counts: DataFrame, shares: Iterable[float]) -> DataFrame:
+    """``(column_name, quantiles)``: exact, linearly interpolated quantiles of the columns of :func:`value_counts`.
+
+    The distinct values are put in order by range partitions and running sums, so no task holds them
+    all; only those at the wanted ranks are gathered.  A column without numbers has no row.
+    """
+    shares = list(shares)
+    ranked = running_sum(counts, [F.col("column_name").asc(), F.col("value").asc()], "n", "_to")
+    # one row per column
+    sizes = ranked.groupBy("column_name").agg(F.min(F.col("_to") - F.col("n")).alias("_start"), F.sum("n").alias("_size"))
+    first, last = F.col("_to") - F.col("n") - F.col("_start"), F.col("_to") - F.col("_start") - 1
+    wanted = F.transform(F.array(*[F.lit(float(p)) for p in shares]), lambda p: p * (F.col("_size") - 1))
+    hits = ranked.join(F.broadcast(sizes), "column_name").select(
+        "column_name", "value", first.alias("_first"), last.alias("_last"), F.posexplode(wanted).alias("_i", "_at")).where(
+        (F.ceil("_at") >= F.col("_first")) & (F.floor("_at") <= F.col("_last")))
+    part = F.col("_at") - F.floor("_at")
+    ends = hits.groupBy("column_name", "_i").agg(F.min("value").alias("_low"), F.max("value").alias("_high"), F.first(part).alias("_part"))
+    between = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        (1 - F.col("_part")) * F.col("_low") + F.col("_part") * F.col("_high"))
+    return ends.groupBy("column_name").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("_i", between.alias("q")))), lambda x: x["q"]).alias("quantiles"))
+
+
 def profile(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Per column: rows, valid count and share, distinct count, min, max, mean, sample deviation, quartiles.
 
-    One global aggregate computes every statistic of every column; the exact
-    quartiles keep a count per distinct value, not the rows themselves.
+    One aggregate gives the moments; distinct counts and exact quartiles come from a count per distinct value.
     """
     cols = list(cols)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"v{i}"), F.count_distinct(x).alias(f"d{i}"), F.min(x).alias(f"mn{i}"),
-                 F.max(x).alias(f"mx{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}")]
-    one = df.agg(*aggs)
-    rows = F.array(*[F.struct(
+        aggs += [F.count(x).alias(f"v{i}"), F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"), F.avg(x).alias(f"m{i}"),
+                 F.stddev_samp(x).alias(f"s{i}")]
+    moments = df.agg(*aggs).select(F.inline(F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"v{i}").alias("valid"),
-        F.try_divide(F.col(f"v{i}").cast("double"), F.col("_rows")).alias("valid_share"),
-        F.col(f"d{i}").alias("distinct"), F.col(f"mn{i}").alias("min"), F.col(f"mx{i}").alias("max"),
-        F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-        F.get(F.col(f"q{i}"), 0).alias("q1"), F.get(F.col(f"q{i}"), 1).alias("median"),
-        F.get(F.col(f"q{i}"), 2).alias("q3"),
-    ) for i, c in enumerate(cols)])
-    return one.select(F.inline(rows))
+        F.try_divide(F.col(f"v{i}").cast("double"), F.col("_rows")).alias("valid_share"), F.col(f"mn{i}").alias("min"),
+        F.col(f"mx{i}").alias("max"), F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev")) for i, c in enumerate(cols)])))
+    shared_dir(df.sparkSession)
+    counts = value_counts(df, cols).checkpoint()
+    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    out = moments.join(distinct, "column_name", "left").join(exact_quantiles(counts, [0.25, 0.5, 0.75]), "column_name", "left")
+    return out.select("column_name", "rows", "valid", "valid_share", F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+                      "min", "max", "mean", "stddev",
+                      *[F.get("quantiles", i).alias(q) for i, q in enumerate(("q1", "median", "q3"))])
 
 
 def approx_profile(df: DataFrame, distinct_only: Iterable[str], with_quartiles: Iterable[str],
