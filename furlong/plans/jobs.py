@@ -775,12 +775,26 @@ def heuristic_win_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def stream_result_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart entries ingested as a stream and merged into a results table; the final table."""
-    from furlong.streaming.charts import read_stream_results, start_chart_stream
+def _streamed_charts(spark: SparkSession, tables_dir: str) -> str:
+    """Streams all chart entries into a fresh results store and returns its folder."""
+    from furlong.streaming.charts import start_chart_stream
     run = new_run_dir(spark, "chart_stream")
     q = start_chart_stream(spark, f"{tables_dir.rstrip('/')}/chart_entries*.parquet", f"{run}/results", f"{run}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(f"chart stream failed: {q.exception()}")
-    return read_stream_results(spark, f"{run}/results")
+    return f"{run}/results"
+
+
+def stream_result_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart entries ingested as a stream and merged into a results table; the final table."""
+    from furlong.streaming.charts import read_stream_results
+    return read_stream_results(spark, _streamed_charts(spark, tables_dir))
+
+
+def compact_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the streamed results store into the rows that count, and report per race what that replaced."""
+    from furlong.streaming.charts import compact, read_stream_results, version_report
+    store = _streamed_charts(spark, tables_dir)
+    compact(spark, store)
+    return version_report(Racing(spark, tables_dir).raw("chart_entries"), read_stream_results(spark, store))
