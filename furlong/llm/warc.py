@@ -11,8 +11,8 @@ tree.  The ranges together are the capture history of every URL in order.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 from typing import Any
@@ -132,7 +132,7 @@ def sorted_runs(archives: DataFrame) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
-                data = zlib.decompress(content.as_buffer(), 31)
+                data = gzip.decompress(content.as_buffer())  # of one member or one for each record
                 rows = sorted((_capture(path, *r) for r in records(data)), key=_order)
                 if rows:
                     yield pa.record_batch([pa.array(c, pa.int64() if n in ("page_id", "refers_to", "payload_bytes", "offset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 
@@ -172,6 +173,17 @@ def test_archives_round_trip(spark, tmp_path):
         (None, 4, "response", None)}
 
 
+def test_archives_with_a_gzip_member_for_each_record_are_read_whole(spark, tmp_path):
+    pages = [(i, f"http://a.example/{i}", "x" * i) for i in range(5)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1), str(tmp_path / "w"))
+    data = b"".join(gzip.decompress(f.read_bytes()) for f in sorted((tmp_path / "w").glob("*.gz")))
+    starts = [at for at, _headers, _block in warc.records(data)]
+    (tmp_path / "m").mkdir()
+    (tmp_path / "m" / "all.warc.gz").write_bytes(b"".join(gzip.compress(data[a:b]) for a, b in zip(starts, [*starts[1:], len(data)])))
+    found = warc.sorted_runs(spark.read.format("binaryFile").load(str(tmp_path / "m"))).collect()
+    assert {(r.page_id, r.payload_bytes) for r in found} == {(i, i) for i in range(5)}
+
+
 def test_loser_tree_merges_any_number_of_runs():
     r = random.Random(1)
     for k in range(7):
