@@ -56,21 +56,70 @@ def _block(ids: list, texts: list, min_tile: int) -> Block:
     return Block(ids, words.counts, hashes[order], words.text[starts][order], words.place[starts][order])
 
 
-def tiles(item_at: np.ndarray, doc_at: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
+class Matches(NamedTuple):
+    """Stretches of a text that equal a stretch of an item: where they begin in both, and of how many windows they consist."""
+
+    text: np.ndarray
+    item: np.ndarray
+    item_at: np.ndarray
+    doc_at: np.ndarray
+    windows: np.ndarray
+
+
+def _joined(found: Matches) -> Matches:
+    """The matches in order, those that continue each other as one."""
+    order = np.lexsort((found.item_at, found.doc_at - found.item_at, found.item, found.text))
+    text, item, i, j, n = (x[order] for x in found)
+    apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (i[1:] != (i + n)[:-1]) | (j[1:] != (j + n)[:-1])
+    begin = np.flatnonzero(np.r_[True, apart])
+    return Matches(text[begin], item[begin], i[begin], j[begin], np.add.reduceat(n, begin))
+
+
+def shared_stretches(words: Words, block: Block, min_tile: int, at_once: int = 1 << 20) -> Matches | None:
+    """All longest matches of at least ``min_tile`` words.
+
+    A window that is frequent in text and items has many pairs of places, so about ``at_once`` pairs
+    are made at a time and joined into matches before the next.
+    """
+    starts, hashes = word_windows(words, min_tile)
+    low = np.searchsorted(block.hashes, hashes)
+    hit = np.flatnonzero(low < len(block.hashes))
+    hit = hit[block.hashes[low[hit]] == hashes[hit]]
+    if not len(hit):
+        return None
+    low, starts, place = low[hit], starts[hit], words.place
+    times = np.searchsorted(block.hashes, hashes[hit], side="right") - low
+    cuts = np.flatnonzero(np.diff(np.cumsum(times) // at_once)) + 1
+    parts = []
+    for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(hit)], strict=True):
+        t = times[a:b]
+        entry = np.repeat(low[a:b] - np.r_[0, np.cumsum(t)][:-1], t) + np.arange(t.sum())
+        start = np.repeat(starts[a:b], t)
+        parts.append(_joined(Matches(words.text[start], block.item[entry], block.place[entry], place[start], np.ones_like(entry))))
+    return parts[0] if len(parts) == 1 else _joined(Matches(*map(np.concatenate, zip(*parts, strict=True))))
+
+
+def tiles(item_at: np.ndarray, doc_at: np.ndarray, length: np.ndarray, n_words: int, min_tile: int) -> list[tuple[int, int, int]]:
     """Tiles as (length, place in the item, place in the document), longest first.
 
-    The arguments are the places of shared windows of ``min_tile`` words.  Of equally long matches
-    the first in the item, then in the document, is marked.
+    The arguments are the matches of a document and an item of ``n_words`` words.  Of equally long
+    matches the first in the item, then in the document, is marked.
+
+    Matches of one length and place in the item exclude each other.  Tiles hold ``n_words`` words of
+    the document at most, so they can stand in the way of so many of these matches and no more; the
+    ones after that are never needed.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    i, j = item_at[order], doc_at[order]
-    begin = np.flatnonzero(np.r_[True, (np.diff(i) != 1) | (np.diff(j) != 1)])
-    length = np.diff(np.r_[begin, len(i)]) + min_tile - 1
-    heap = [(-n, a, b) for n, a, b in zip(length.tolist(), i[begin].tolist(), j[begin].tolist(), strict=True)]
+    order = np.lexsort((doc_at, item_at, length))
+    i, j, length = item_at[order], doc_at[order], length[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(i) != 0) | (np.diff(length) != 0)])
+    rank = np.arange(len(i)) - np.repeat(first, np.diff(np.r_[first, len(i)]))
+    use = rank <= n_words * (1 + n_words // min_tile)
+    i, j, length = i[use], j[use], length[use]
+    heap = [(-n, a, b) for n, a, b in zip(length.tolist(), i.tolist(), j.tolist(), strict=True)]
     heapq.heapify(heap)
-    in_item = np.zeros(int(i.max()) + min_tile, dtype=bool)
+    in_item = np.zeros(n_words, dtype=bool)
     low = int(j.min())
-    in_doc = np.zeros(int(j.max()) - low + min_tile, dtype=bool)
+    in_doc = np.zeros(int((j + length).max()) - low, dtype=bool)
     found = []
     while heap:
         n, a, b = heapq.heappop(heap)
@@ -88,28 +137,22 @@ def tiles(item_at: np.ndarray, doc_at: np.ndarray, min_tile: int) -> list[tuple[
 
 def _matches(words: Words, block: Block, min_tile: int, threshold: float) -> Iterator[tuple[int, int, float, int, int]]:
     """Text number, item number, coverage, number of tiles and longest tile of every match."""
-    starts, hashes = word_windows(words, min_tile)
-    low = np.searchsorted(block.hashes, hashes)
-    hit = np.flatnonzero(low < len(block.hashes))
-    hit = hit[block.hashes[low[hit]] == hashes[hit]]
-    if not len(hit):
+    shared = shared_stretches(words, block, min_tile)
+    if shared is None:
         return
-    low = low[hit]
-    times = np.searchsorted(block.hashes, hashes[hit], side="right") - low
-    entry = np.repeat(low - np.r_[0, np.cumsum(times)][:-1], times) + np.arange(times.sum())
-    start = np.repeat(starts[hit], times)
-    text, item = words.text[start], block.item[entry]
-    order = np.lexsort((item, text))
-    text, item, start, entry = text[order], item[order], start[order], entry[order]
+    text, item, item_at, doc_at, windows = shared
     cuts = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(item) != 0)])
-    for a, b in zip(cuts, np.r_[cuts[1:], len(text)], strict=True):
-        need = threshold * block.words[item[a]]
-        if len(np.unique(block.place[entry[a:b]])) * min_tile < need:  # cannot cover enough
+    length, need = windows + min_tile - 1, threshold * block.words[item[cuts]]
+    enough = np.add.reduceat(length, cuts) >= need  # the others cannot cover enough
+    for a, b, least in zip(cuts[enough], np.r_[cuts[1:], len(text)][enough], need[enough], strict=True):
+        n_words = int(block.words[item[a]])
+        edge = np.bincount(item_at[a:b], minlength=n_words + 1) - np.bincount((item_at + length)[a:b], minlength=n_words + 1)
+        if np.count_nonzero(np.cumsum(edge)) < least:
             continue
-        found = tiles(block.place[entry[a:b]], words.place[start[a:b]], min_tile)
+        found = tiles(item_at[a:b], doc_at[a:b], length[a:b], n_words, min_tile)
         total = sum(t[0] for t in found)
-        if total >= need:
-            yield int(text[a]), int(item[a]), total / int(block.words[item[a]]), len(found), found[0][0]
+        if total >= least:
+            yield int(text[a]), int(item[a]), total / n_words, len(found), found[0][0]
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_tile: int = 4) -> DataFrame:
