@@ -141,13 +141,15 @@ def learn_axes(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     return np.vstack([np.rint(directions * 1000), np.zeros(AXES)]).astype(np.int64)
 
 
-def _surroundings(tokens: Tokens, vectors: np.ndarray) -> np.ndarray:
-    """The sum of the vectors of the tokens up to ``REACH`` places away in the same text."""
-    size = np.bincount(tokens.text)[tokens.text]
-    last = np.cumsum(np.bincount(tokens.text))[tokens.text]
-    place = np.arange(len(tokens.text))
-    upto = np.vstack([np.zeros((1, AXES), np.int64), np.cumsum(vectors, axis=0)])
-    return upto[np.minimum(place + REACH + 1, last)] - upto[np.maximum(place - REACH, last - size)] - vectors
+def _surroundings(tokens: Tokens, head: np.ndarray, axes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each axis, the sum over the tokens up to ``REACH`` places away in the same text."""
+    size = np.bincount(tokens.text)
+    place, last = np.arange(len(tokens.text)), np.cumsum(size)[tokens.text]
+    low, high = np.maximum(place - REACH, last - size[tokens.text]), np.minimum(place + REACH + 1, last)
+    for axis in axes.T:
+        own = axis[head]
+        upto = np.r_[0, np.cumsum(own)]
+        yield upto[high] - upto[low] - own
 
 
 def _pack(n: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -184,8 +186,8 @@ def coded_texts(docs: DataFrame, vocabulary: Vocabulary, axes: np.ndarray) -> Da
         tokens = tokens_of(rows.column("text"))
         keys, at = np.unique(tokens.keys, return_inverse=True)
         learn = ~is_held_out(rows.column("id"))[tokens.text]
-        around = _surroundings(tokens, axes[vocabulary.head_of(keys)][at])[learn]
-        sums = np.stack([np.bincount(at[learn], around[:, axis], len(keys)) for axis in range(AXES)], axis=1)
+        around = _surroundings(tokens, vocabulary.head_of(keys)[at], axes)
+        sums = np.stack([np.bincount(at[learn], near[learn], len(keys)) for near in around], axis=1)
         return tokens, keys, _pack(np.bincount(at[learn], minlength=len(keys)), sums), at
 
     def words(key: tuple, rows: pa.Table) -> pa.Table:
