@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators.ordering import average_ranks, running_sum
 from furlong.operators.stats import with_totals
+from furlong.session import shared_dir
 
 
 def regression_metrics(pairs: DataFrame, pred: str = "pred", actual: str = "actual", target: str = "finish") -> DataFrame:
@@ -35,13 +36,18 @@ def position_accuracy(pairs: DataFrame, pred: str = "pred", actual: str = "actua
 def rank_correlation(pairs: DataFrame, pred: str = "pred", actual: str = "actual") -> DataFrame:
     """Spearman correlation: Pearson correlation of average ranks over all pairs.
 
-    NULL with fewer than two pairs, or where one side is constant.
+    NULL with fewer than two pairs, or where one side is constant.  The pairs are computed once:
+    equal ones are counted and checkpointed, and both rankings start from the counts.
     """
+    shared_dir(pairs.sparkSession)
     p = pairs.where(F.col(pred).isNotNull() & F.col(actual).isNotNull()).select(
         F.col(pred).cast("double").alias("_p"), F.col(actual).cast("double").alias("_a"))
-    r = average_ranks(average_ranks(p, "_p", "_rp"), "_a", "_ra")
-    return r.agg(F.count(F.lit(1)).alias("n"), F.try_divide(
-        F.covar_pop("_rp", "_ra"), F.stddev_pop("_rp") * F.stddev_pop("_ra")).alias("rho"))
+    counted = p.groupBy("_p", "_a").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    r = average_ranks(average_ranks(counted, "_p", "_rp", "_n"), "_a", "_ra", "_n")
+    r = with_totals(r, counted.agg(((F.sum("_n") + 1) / 2.0).alias("_mean")))
+    x, y, n = F.col("_rp") - F.col("_mean"), F.col("_ra") - F.col("_mean"), F.col("_n")
+    return r.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n"), F.try_divide(
+        F.sum(n * x * y), F.sqrt(F.sum(n * x * x)) * F.sqrt(F.sum(n * y * y))).alias("rho"))
 
 
 def classification_metrics(scored: DataFrame, score: str = "score", actual: str = "actual",

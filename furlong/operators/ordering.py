@@ -44,9 +44,9 @@ def dense_index(values: DataFrame, order: list[Column], out: str = "id", start:
         "_one", "_cum")
 
 
-def average_ranks(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Adds ``out``: the 1-based rank of ``value`` over all rows, ties given their average rank."""
-    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
+def average_ranks(df: DataFrame, value: str, out: str, times: str) -> DataFrame:
+    """Adds ``out``: the 1-based rank of ``value`` if each row stood there ``times`` times, ties given their average rank."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.sum(times).alias("_c"))
     cum = running_sum(counts, [F.col(value).asc()], "_c", "_cum")
     ranks = cum.select(value, ((F.col("_cum") - F.col("_c") + 1 + F.col("_cum")) / 2.0).alias(out))
     return df.join(ranks, value, "left")
