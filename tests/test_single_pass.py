@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from furlong.operators import evaluate as V
+from furlong.operators import stats as A
+from furlong.plans.context import Racing
 
 
 def test_rank_correlation_computes_its_pairs_once(spark):
@@ -17,3 +19,9 @@ def test_rank_correlation_computes_its_pairs_once(spark):
     pairs = spark.range(40).select(F.udf(noted, "long").asNondeterministic()("id").alias("pred"), (F.col("id") % 7).alias("actual"))
     assert V.rank_correlation(pairs).first()["n"] == 40
     assert seen.value == 40
+
+
+def test_mount_form_does_not_gather_past_races(spark, odd_dir):
+    plan = A.mount_form(Racing(spark, odd_dir).raw("card_starters"))._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("past_performances" in line for line in grouped)
