@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators import evaluate as V
 from furlong.operators import stats as A
+from furlong.plans import jobs
 from furlong.plans.context import Racing
 
 
@@ -25,3 +26,9 @@ def test_mount_form_does_not_gather_past_races(spark, odd_dir):
     plan = A.mount_form(Racing(spark, odd_dir).raw("card_starters"))._jdf.queryExecution().optimizedPlan().toString()
     grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
     assert grouped and not any("past_performances" in line for line in grouped)
+
+
+def test_ingest_report_does_not_gather_past_races(spark, odd_dir):
+    plan = jobs.ingest_report(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("past_performances" in line.split("], [")[0] for line in grouped)
