@@ -49,3 +49,9 @@ def test_report_counts_versions_and_rows(spark, odd_dir):
         F.count(F.lit(1)).alias("rows_after"), F.max("loaded_at").alias("kept_version"))
     assert _same(found.select("race_id", "rows_after", "kept_version"), results)
     assert found.where("versions < 1 OR rows_before < rows_after").isEmpty()
+
+
+def test_files_are_taken_together(spark, odd_dir, tmp_path):
+    read_raw(spark, odd_dir, "chart_entries").repartition(3).write.parquet(str(tmp_path / "chart_entries.parquet"))
+    store = jobs._streamed_charts(spark, str(tmp_path))
+    assert len(charts._complete(spark, f"{store}/query=*/batch=*")) == 1
