position_accuracy: compute the pairs once instead of twice

Symptom: position_accuracy reads far more shuffled data than its tables hold.
Evidence: The range of finishes and the share of hits each joined forecasts and results anew; both stages read the same 333 MB of shuffled past races.
Fix: The rounded forecast and the finish of each pair are checkpointed, and range and share are read from there.
Effect: at 1 GB of input CPU 1641 -> 1267 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 814 -> 814 MB; at 6 GB of input CPU 7798 -> 5227 s, shuffle 24.55 -> 24.55 GB, spill 11.21 -> 12.15 GB, read 3.30 -> 3.30 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 1493 -> 923 MB; with hot keys, at 1 GB of input CPU 1644 -> 1268 s, shuffle 4.08 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 814 -> 814 MB.

@@ -25,12 +25,17 @@ def regression_metrics(pairs: DataFrame, pred: str = "pred", actual: str = "actu
 
 
 def position_accuracy(pairs: DataFrame, pred: str = "pred", actual: str = "actual") -> DataFrame:
-    """Share of pairs whose prediction, rounded half to even and clipped to the actual range, is exact."""
-    p = pairs.where(F.col(pred).isNotNull() & F.col(actual).isNotNull())
-    b = with_totals(p, p.agg(F.min(actual).alias("_lo"), F.max(actual).alias("_hi")))
-    r = F.bround(F.col(pred).cast("double"), 0)
+    """Share of pairs whose prediction, rounded half to even and clipped to the actual range, is exact.
+
+    The pairs are computed once: both numbers of each are checkpointed, then read for the range and for the share.
+    """
+    shared_dir(pairs.sparkSession)
+    p = pairs.where(F.col(pred).isNotNull() & F.col(actual).isNotNull()).select(
+        F.bround(F.col(pred).cast("double"), 0).alias("_r"), F.col(actual).alias("_a")).checkpoint()
+    b = with_totals(p, p.agg(F.min("_a").alias("_lo"), F.max("_a").alias("_hi")))
+    r = F.col("_r")
     clipped = F.when(r < F.col("_lo"), F.col("_lo")).when(r > F.col("_hi"), F.col("_hi")).otherwise(r)
-    return b.agg(F.count(F.lit(1)).alias("n"), F.avg((clipped == F.col(actual)).cast("double")).alias("accuracy"))
+    return b.agg(F.count(F.lit(1)).alias("n"), F.avg((clipped == F.col("_a")).cast("double")).alias("accuracy"))
 
 
 def rank_correlation(pairs: DataFrame, pred: str = "pred", actual: str = "actual") -> DataFrame:
